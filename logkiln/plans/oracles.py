@@ -70,15 +70,68 @@ FLAGS_VIEW = """flags AS (
           > CAST(n AS HUGEINT) * (n * q - s * s)) AS INTEGER) AS anomaly
   FROM rolling WHERE n > 1)"""
 
+# Unicode White_Space as an RE2 class body.
+_WS = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+# Alphabetic tokens of kept lines, and the same without the custom stop words.
+TOKENS_VIEW = r"""tokens AS (
+  SELECT file_id, line_no,
+    list_filter(regexp_split_to_array(content, '[{_WS}]+'), lambda t: regexp_full_match(t, '\pL+')) AS tokens
+  FROM kept)""".replace("{_WS}", _WS)
+
+CLEAN_VIEW = """clean AS (
+  SELECT t.file_id, t.line_no, list_filter(t.tokens, lambda x: NOT list_contains(s.words, x)) AS tokens
+  FROM tokens t, (SELECT list(word) AS words FROM log_stopwords) s)"""
+
+# Per (line, term) counts of clean tokens.
+TERMS_VIEW = """terms AS (
+  SELECT file_id, line_no, term, count(*) AS tf
+  FROM (SELECT file_id, line_no, unnest(tokens) AS term FROM clean) GROUP BY ALL)"""
+
+# Last value of each key in each kept line's pairs, typed.
+PAIRS_VIEW = r"""pairs AS (
+  SELECT file_id, line_no, key, value AS raw,
+    CASE WHEN lower(value) IN ('true', 'false') THEN lower(value) ELSE value END AS value,
+    CASE WHEN lower(value) IN ('true', 'false') THEN 'boolean'
+         WHEN regexp_full_match(value, '[+-]?(?:(?:[0-9](?:_?[0-9])*(?:\.(?:[0-9](?:_?[0-9])*)?)?|\.[0-9](?:_?[0-9])*)(?:[eE][+-]?[0-9](?:_?[0-9])*)?|(?i:inf|infinity|nan))')
+           THEN 'number' ELSE 'text' END AS value_type
+  FROM (
+    SELECT file_id, line_no, key, arg_max(value, i) AS value
+    FROM (
+      SELECT file_id, line_no, unnest(ks) AS key, unnest(vs) AS value, unnest(range(1, len(ks) + 1)) AS i
+      FROM (SELECT file_id, line_no,
+              regexp_extract_all(content, '([\p{L}\p{Nd}_]+)[{_WS}]*[:=][{_WS}]*([^{_WS},]+)', 1) AS ks,
+              regexp_extract_all(content, '([\p{L}\p{Nd}_]+)[{_WS}]*[:=][{_WS}]*([^{_WS},]+)', 2) AS vs
+            FROM kept))
+    GROUP BY ALL))""".replace("{_WS}", _WS)
+
+# Typed pairs with their numbers.
+NUMBERS_VIEW = """numbers AS (
+  SELECT file_id, line_no, key, value, value_type,
+    CASE WHEN value_type = 'boolean' THEN CASE WHEN value = 'true' THEN 1.0 ELSE 0.0 END
+         WHEN value_type = 'number' THEN TRY_CAST(replace(value, '_', '') AS DOUBLE) END AS number
+  FROM pairs)"""
+
+# Stand-in predictions: each kept line's component majority level.
+BASELINE_VIEW = """baseline AS (
+  SELECT k.file_id, k.line_no, k.level, m.predicted_level FROM kept k JOIN (
+    SELECT component, arg_min(level, (-n, level)) AS predicted_level
+    FROM (SELECT component, level, count(*) AS n FROM kept GROUP BY ALL) GROUP BY component) m
+  USING (component))"""
+
 _VIEWS = {
     "parsed": PARSED_VIEW, "kept": KEPT_VIEW, "anylevel": ANY_VIEW, "timed": TIMED_VIEW,
     "timed_kept": TIMED_KEPT_VIEW, "hourly": HOURLY_VIEW, "rolling": ROLLING_VIEW, "flags": FLAGS_VIEW,
+    "tokens": TOKENS_VIEW, "clean": CLEAN_VIEW, "terms": TERMS_VIEW, "pairs": PAIRS_VIEW,
+    "numbers": NUMBERS_VIEW, "baseline": BASELINE_VIEW,
 }
 _ORDER = list(_VIEWS)
 
 # Views each view reads, so a body names only what it uses directly.
 _NEEDS = {"kept": ["parsed"], "anylevel": ["parsed"], "timed": ["anylevel"],
-          "timed_kept": ["timed"], "hourly": ["timed_kept"], "rolling": ["hourly"], "flags": ["rolling"]}
+          "timed_kept": ["timed"], "hourly": ["timed_kept"], "rolling": ["hourly"], "flags": ["rolling"],
+          "tokens": ["kept"], "clean": ["tokens"], "terms": ["clean"], "pairs": ["kept"],
+          "numbers": ["pairs"], "baseline": ["kept"]}
 
 
 def _closure(names: list[str]) -> list[str]:
