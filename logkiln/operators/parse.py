@@ -18,9 +18,11 @@ from logkiln.functions import patterns as P
 LINE_KEY = ["file_id", "line_no"]
 
 
-def parse_logs(lines: DataFrame, pattern: str = P.LINE_PATTERN, value_col: str = "value") -> DataFrame:
-    """Replace ``value`` with the seven logcat fields; every row is kept."""
-    keep = [c for c in lines.columns if c != value_col]
+def parse_logs(lines: DataFrame, pattern: str = P.LINE_PATTERN, value_col: str = "value",
+               keep_value: bool = False) -> DataFrame:
+    """Add the seven logcat fields of ``value``; every row is kept. The raw
+    text is dropped unless ``keep_value`` is set."""
+    keep = [c for c in lines.columns if keep_value or c != value_col]
     return lines.select(*keep, *C.parse_fields(value_col, pattern))
 
 
@@ -54,7 +56,7 @@ def kept_lines(lines: DataFrame, levels: Sequence[str] | None = P.KEPT_LEVELS,
     ``levels=None`` keeps every parsed line (Fatal and Assert included).
     ``columns`` narrows the result before the de-duplicating shuffle.
     """
-    records = parse_logs(lines, pattern)
+    records = parse_logs(lines, pattern, keep_value=columns is not None and "value" in columns)
     records = parsed_only(records) if levels is None else filter_levels(records, levels)
     if columns is not None:
         records = records.select(*LINE_KEY, *[c for c in columns if c not in LINE_KEY])
