@@ -39,14 +39,18 @@ def parsed_only(records: DataFrame) -> DataFrame:
     return records.where(C.is_parsed("level"))
 
 
-def distinct_lines(df: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
-    """One row per line key. Copies are verbatim, so any copy will do.
-
-    Apply after filters and projections: the shuffle then moves only the
-    rows and columns that are still needed, and the partial aggregate on the
-    map side collapses copies before they leave their task.
+def distinct_lines(df: DataFrame) -> DataFrame:
+    """One row per line. Copies of a line are verbatim, so every column
+    derived from the raw row is equal across copies and ``distinct`` keeps
+    exactly one row per (file_id, line_no).
+
+    ``distinct`` plans as a hash aggregate on the row (``dropDuplicates`` on
+    the key would need ``first`` over strings, which forces a sort-based
+    aggregate). Apply it after filters and projections: the shuffle then
+    moves only the rows and columns still needed, and the map-side partial
+    aggregate collapses copies before they leave their task.
     """
-    return df.dropDuplicates(list(key))
+    return df.distinct()
 
 
 def kept_lines(lines: DataFrame, levels: Sequence[str] | None = P.KEPT_LEVELS,

@@ -26,7 +26,7 @@ TYPED_COLUMNS = ["file_id", "line_no", "device_id", "date", "time", "pid", "tid"
 def typed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Distinct lines with their parsed fields, plus ``_parsed`` and ``value``;
     parsed ones get device and time from their file."""
-    recs = parse.parse_logs(lines, keep_value=True).dropDuplicates(KEY)
+    recs = parse.distinct_lines(parse.parse_logs(lines, keep_value=True))
     recs = recs.withColumn("_parsed", F.coalesce(F.col("level") != F.lit(""), F.lit(False)))
     return parse.with_line_time(recs, files)
 

@@ -40,7 +40,7 @@ def redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = inputs.log_lines(spark, tables_dir)
     files = inputs.log_files(spark, tables_dir)
-    distinct = lines.dropDuplicates(["file_id", "line_no"])
+    distinct = parse.distinct_lines(lines)
     dropped = dedup.redelivered_files(distinct, files)
     out = job_dir(spark, "redelivery_dedup", tables_dir)
     dropped.write.mode("overwrite").parquet(f"{out}/dropped_files")
@@ -50,7 +50,7 @@ def redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files dropped as copies, each with the kept file it repeats."""
-    lines = inputs.log_lines(spark, tables_dir).dropDuplicates(["file_id", "line_no"])
+    lines = parse.distinct_lines(inputs.log_lines(spark, tables_dir))
     return dedup.redelivered_files(lines, inputs.log_files(spark, tables_dir))
 
 
