@@ -27,13 +27,14 @@ def level_time_counts(timed: DataFrame, minutes: int = 60, ts: str = "line_time"
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def series_positions(series: DataFrame, order: Sequence[str], by: Sequence[str] = (),
+def series_positions(series: DataFrame, order: Sequence, by: Sequence[str] = (),
                      chunk: str | None = None) -> DataFrame:
     """Add ``pos``, the 0-based row number of each row within its series.
 
-    Rows are numbered within coarse chunks (days of the first order column by
-    default) and shifted by the sizes of all earlier chunks, which come from a
-    one-row-per-chunk table. No step sorts a whole series in one task.
+    Rows are numbered within coarse chunks and shifted by the sizes of all
+    earlier chunks, which come from a one-row-per-chunk table. ``chunk``
+    names a column that never decreases along ``order`` (by default the day
+    of the first order column). No step sorts a whole series in one task.
     """
     by = list(by)
     chunk_expr = F.to_date(order[0]) if chunk is None else F.col(chunk)

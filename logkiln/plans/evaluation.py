@@ -3,10 +3,10 @@ the train/test split, and the label indexes the classifier uses."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.operators import evaluate, parse
+from logkiln.operators import evaluate, parse, series
 from logkiln.plans import inputs
 
 KEY = ["file_id", "line_no"]
@@ -51,12 +51,14 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def index_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components numbered by descending line count, ties in code-point order.
 
-    The numbering window runs over the per-component table, one row per
-    distinct component, not over lines.
+    Numbering runs over the per-component table, in chunks of equal line
+    count shifted by the sizes of earlier chunks, so no step orders the
+    whole table in one task.
     """
     counts = _kept(spark, tables_dir).groupBy("component").agg(F.count(F.lit(1)).alias("lines"))
-    idx = F.row_number().over(Window.orderBy(F.desc("lines"), F.asc("component"))) - 1
-    return counts.select("component", "lines", idx.cast("int").alias("idx"))
+    counts = counts.withColumn("_chunk", -F.col("lines"))
+    ranked = series.series_positions(counts, [F.desc("lines"), F.asc("component")], chunk="_chunk")
+    return ranked.select("component", "lines", F.col("pos").cast("int").alias("idx"))
 
 
 def index_alphabetical(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,5 +67,6 @@ def index_alphabetical(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = F.array(F.struct(F.lit("level").alias("field"), F.col("level").alias("value")),
                    F.struct(F.lit("component").alias("field"), F.col("component").alias("value")))
     values = kept.select(F.explode(both).alias("_v")).select("_v.*").distinct()
-    idx = F.row_number().over(Window.partitionBy("field").orderBy("value")) - 1
-    return values.select("field", "value", idx.cast("int").alias("idx"))
+    values = values.withColumn("_chunk", F.substring("value", 1, 2))
+    ranked = series.series_positions(values, ["value"], by=["field"], chunk="_chunk")
+    return ranked.select("field", "value", F.col("pos").cast("int").alias("idx"))

@@ -25,8 +25,13 @@ TYPED_COLUMNS = ["file_id", "line_no", "device_id", "date", "time", "pid", "tid"
 
 def typed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Distinct lines with their parsed fields, plus ``_parsed`` and ``value``;
-    parsed ones get device and time from their file."""
-    recs = parse.distinct_lines(parse.parse_logs(lines, keep_value=True))
+    parsed ones get device and time from their file.
+
+    Every line is kept, so copies are removed on the raw row first: the
+    shuffle moves ``(file_id, line_no, value)`` only, and each distinct line
+    is parsed once afterwards.
+    """
+    recs = parse.parse_logs(parse.distinct_lines(lines.select(*KEY, "value")), keep_value=True)
     recs = recs.withColumn("_parsed", F.coalesce(F.col("level") != F.lit(""), F.lit(False)))
     return parse.with_line_time(recs, files)
 
