@@ -173,6 +173,20 @@ def truncate_minutes(ts: Column | str, minutes: int) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), hour, minute, F.lit(0))
 
 
+def explode_rows(df, array: Column | str, alias: str, keep: list | None = None):
+    """One row per element of ``array`` (rows with an empty or NULL array
+    give none), as a DataFrame of ``keep`` columns plus ``alias``.
+
+    Built on ``explode_outer`` and a NULL filter above it: a plain
+    ``explode`` makes Spark infer ``size(array) > 0``, and that inferred
+    filter can be pushed below a shuffle where it re-evaluates the whole
+    array expression (regexes included) a second time.
+    """
+    keep = keep or []
+    ex = df.select(*keep, F.explode_outer(_col(array)).alias(alias))
+    return ex.where(F.col(alias).isNotNull())
+
+
 def hour_of(ts: Column | str) -> Column:
     """Start of the hour holding ``ts``."""
     return truncate_minutes(ts, 60)

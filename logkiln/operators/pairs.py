@@ -37,7 +37,7 @@ def default_pairs(df: DataFrame, col: str = "key_value_map", key: str = "default
 
 def explode_pairs(df: DataFrame, key: Sequence[str] = LINE_KEY, pairs: str = "pairs") -> DataFrame:
     """One row per line and key: value (booleans lower-cased), value_type, number."""
-    ex = df.select(*key, F.explode(pairs).alias("_p"))
+    ex = C.explode_rows(df, pairs, "_p", list(key))
     v = F.col("_p.value")
     return ex.select(*key, F.col("_p.key").alias("key"), C.typed_value(v).alias("value"),
                      C.value_type(v).alias("value_type"), C.value_number(v).alias("number"))

@@ -52,7 +52,7 @@ def line_terms(lines: DataFrame, tokens: str = "tokens") -> DataFrame:
     ``lines`` must already hold one row per line; the rows are produced by
     exploding each line's own counts, without any shuffle.
     """
-    ex = lines.select(*LINE_KEY, F.explode(term_counts(tokens)).alias("_t"))
+    ex = C.explode_rows(lines, term_counts(tokens), "_t", LINE_KEY)
     return ex.select(*LINE_KEY, F.col("_t.term").alias("term"), F.col("_t.tf").alias("tf"))
 
 

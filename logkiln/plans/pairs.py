@@ -64,6 +64,6 @@ def distinct_keys_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = kv.with_pairs(kept).where(F.size("pairs") > 0).join(files, "file_id")
     lines = lines.where(F.col("device_id").isNotNull())
     per_line = lines.groupBy("device_id").agg(F.count(F.lit(1)).alias("lines_with_pairs"))
-    keys = lines.select("device_id", F.explode("pairs.key").alias("key"))
+    keys = C.explode_rows(lines, "pairs.key", "key", ["device_id"])
     per_key = profile.distinct_per_group(keys, ["device_id"], "key", "keys")
     return per_line.join(per_key, "device_id").select("device_id", "lines_with_pairs", "keys")

@@ -82,9 +82,9 @@ def unseen_scoring_components(spark: SparkSession, tables_dir: str) -> DataFrame
 def scoring_vocabulary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of messages to be labeled that never occur in kept log lines."""
     kept = parse.kept_lines(inputs.log_lines(spark, tables_dir), columns=["content"])
-    known = kept.select(F.explode(F.array_distinct(C.alpha_tokens("content"))).alias("word")).distinct()
+    known = C.explode_rows(kept, F.array_distinct(C.alpha_tokens("content")), "word").distinct()
     entries = inputs.scoring_input(spark, tables_dir).select("entry_id", "message")
     entries = entries.where(F.col("message").isNotNull()).dropDuplicates(["entry_id"])
-    words = entries.select("entry_id", F.explode(F.array_distinct(C.alpha_tokens("message"))).alias("word"))
+    words = C.explode_rows(entries, F.array_distinct(C.alpha_tokens("message")), "word", ["entry_id"])
     unseen = words.join(known, "word", "left_anti")
     return unseen.groupBy("word").agg(F.count(F.lit(1)).alias("entries"))

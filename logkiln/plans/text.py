@@ -85,7 +85,7 @@ def tfidf_plus_one(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hashed_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean-token counts per line in 1,000 hash buckets, one row per non-empty bucket."""
     hashed = text.hashed_counts(_clean(spark, tables_dir), "tokens", 1000)
-    ex = hashed.select(*KEY, F.explode(text.sparse_entries("tf")).alias("_e"))
+    ex = C.explode_rows(hashed, text.sparse_entries("tf"), "_e", KEY)
     return ex.select(*KEY, F.col("_e.bucket").alias("bucket"), F.col("_e.count").cast("long").alias("count"))
 
 

@@ -51,3 +51,19 @@ def test_ingest_and_counts_survive_restarts(spark, small_dir):
     alerts = S.current_alerts(spark, os.path.join(work, "counts"))
     want = bursts.burst_flags_per_level(spark, small_dir).where("anomaly = 1")
     assert sorted(r.hour for r in alerts.collect()) == sorted(r.hour for r in want.collect())
+
+
+def test_update_log_with_snapshots(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-log-"), "t")
+    expected = {}
+    for batch in range(7):
+        rows = [(k, batch * 10 + k) for k in range(batch % 3, 6, 2)]
+        for k, v in rows:
+            expected[k] = v
+        S.append_batch(spark.createDataFrame(rows, "k int, v int"), batch, root, ["k"], compact_every=2)
+    assert os.path.isdir(os.path.join(root, "snapshots", "batch=6"))
+    got = {r.k: r.v for r in S.latest_rows(spark, root, ["k"]).collect()}
+    assert got == expected
+    # replaying a batch rewrites the same folders
+    S.append_batch(spark.createDataFrame([(0, 999)], "k int, v int"), 6, root, ["k"], compact_every=2)
+    assert {r.k: r.v for r in S.latest_rows(spark, root, ["k"]).collect()}[0] == 999
