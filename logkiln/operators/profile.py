@@ -131,3 +131,34 @@ def heavy_hitters(records: DataFrame, key: str, share: float = 0.01) -> DataFram
     counts = records.groupBy(key).agg(F.count(F.lit(1)).alias("est_lines"))
     total = counts.agg(F.sum("est_lines")).scalar()
     return counts.where(F.col("est_lines") >= F.lit(share) * total).select(key, "est_lines")
+
+
+def level_summary(records: DataFrame) -> DataFrame:
+    """One pass over parsed rows: per level (empty for unparsed lines, NULL
+    for NULL values) the rows and exact sums of content length and its
+    square, with minimum and maximum. A handful of rows, from which
+    :func:`summary_reports` derives the line count, level counts and length
+    statistics without reading the logs again."""
+    n = F.length("content")
+    d = "decimal(38,0)"
+    return records.groupBy("level").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(n.cast(d)).alias("len_sum"),
+        F.sum((n * n).cast(d)).alias("len_sumsq"), F.min(n).alias("min_length"), F.max(n).alias("max_length"))
+
+
+def summary_reports(summary: DataFrame, levels: Sequence[str] = P.KEPT_LEVELS) -> dict[str, DataFrame]:
+    """``line_count``, ``level_counts`` and ``content_length_stats`` from a
+    :func:`level_summary` table. The sample deviation comes from the exact
+    sums: sqrt((n*Q - S^2) / (n*(n-1)))."""
+    kept = summary.where(F.col("level").isin(list(levels)))
+    tot = kept.agg(F.sum("rows").alias("n"), F.sum("len_sum").alias("s"), F.sum("len_sumsq").alias("q"),
+                   F.min("min_length").alias("min_length"), F.max("max_length").alias("max_length"))
+    n, s, q = F.col("n"), F.col("s"), F.col("q")
+    var = F.try_divide((n * q - s * s).cast("double"), (n * (n - 1)).cast("double"))
+    stats = tot.select(F.coalesce(n, F.lit(0)).cast("long").alias("n"), (s / n).cast("double").alias("mean"),
+                       F.when(n > 1, F.sqrt(var)).alias("stddev"), "min_length", "max_length")
+    return {
+        "line_count": summary.agg(F.sum("rows").cast("long").alias("line_count")),
+        "level_counts": kept.select("level", F.col("rows").alias("count")).orderBy(F.desc("count"), F.asc("level")),
+        "content_length_stats": stats,
+    }

@@ -111,12 +111,11 @@ def run_level_classifier(spark: SparkSession, lines: DataFrame, root: str, class
     length statistics), ``confusion/`` (by actual level), ``metrics/`` and a
     new model folder. Returns the per-level metrics.
     """
-    records = parse.parse_logs(lines)
-    kept = parse.filter_levels(records)
-    profile.line_count(lines).write.mode("overwrite").parquet(f"{root}/profile/line_count")
-    profile.level_counts(kept.select("level")).write.mode("overwrite").parquet(f"{root}/profile/level_counts")
-    profile.content_length_stats(kept.select("content")).write.mode("overwrite").parquet(
-        f"{root}/profile/content_length_stats")
+    summary_path = f"{root}/profile/summary"
+    profile.level_summary(parse.parse_logs(lines).select("level", "content")).write.mode("overwrite").parquet(
+        summary_path)
+    for name, report in profile.summary_reports(spark.read.parquet(summary_path)).items():
+        report.write.mode("overwrite").parquet(f"{root}/profile/{name}")
     eligible_lines(lines).write.mode("overwrite").parquet(f"{root}/input")
     table = spark.read.parquet(f"{root}/input")
     model = fit_level_model(table.where(F.col("side") == "train"), classifier, component_encoding)

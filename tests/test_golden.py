@@ -233,3 +233,19 @@ def test_hash_split_laws(spark):
     assert sa == sb and len(sa) == 20000
     share = sum(1 for s in sa.values() if s == "test") / len(sa)
     assert 0.18 <= share <= 0.22
+
+
+def test_summary_reports_equal_direct_profiles(spark, mid_dir):
+    from logkiln.operators import profile
+    from logkiln.plans import inputs
+
+    lines = inputs.log_lines(spark, mid_dir)
+    recs = parse.parse_logs(lines).select("level", "content")
+    reports = profile.summary_reports(profile.level_summary(recs))
+    assert reports["line_count"].first()[0] == profile.line_count(lines).first()[0]
+    assert [tuple(r) for r in reports["level_counts"].collect()] == \
+        [tuple(r) for r in profile.level_counts(parse.filter_levels(recs)).collect()]
+    a = reports["content_length_stats"].first()
+    b = profile.content_length_stats(parse.filter_levels(recs)).first()
+    assert (a.n, a.min_length, a.max_length) == (b.n, b.min_length, b.max_length)
+    assert a.mean == pytest.approx(b.mean) and a.stddev == pytest.approx(b.stddev)
