@@ -1,6 +1,6 @@
 """Readers and writers: log tables, raw text logs, CSV and saved models."""
 
-from logkiln.sources.tables import read_csv, read_table, read_text_logs
+from logkiln.sources.tables import read_csv, read_table, read_text_logs, text_file_table, union_logs
 from logkiln.sources.models import load_model, save_model
 
-__all__ = ["read_table", "read_text_logs", "read_csv", "save_model", "load_model"]
+__all__ = ["read_table", "read_text_logs", "text_file_table", "union_logs", "read_csv", "save_model", "load_model"]
