@@ -24,7 +24,7 @@ def filled(col: str) -> F.Column:
 def validate_entries(entries: DataFrame) -> DataFrame:
     """One row per distinct entry: ``is_valid`` and the first failed check
     (bad_logged_at, missing_tag, missing_message), NULL when valid."""
-    distinct = entries.dropDuplicates(["entry_id"])
+    distinct = entries.distinct()
     reason = (F.when(~valid_logged_at(), F.lit("bad_logged_at"))
               .when(~filled("tag"), F.lit("missing_tag"))
               .when(~filled("message"), F.lit("missing_message")))

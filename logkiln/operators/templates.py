@@ -20,11 +20,13 @@ def content_templates(records: DataFrame) -> DataFrame:
 
 def rare_templates(records: DataFrame, below: int = 5) -> DataFrame:
     """Templates used by fewer than ``below`` lines, with one example line."""
+    from logkiln.operators.timeline import line_of, line_ref
+
     t = records.withColumn("template", C.content_template("content"))
-    agg = t.groupBy("template").agg(F.count(F.lit(1)).alias("lines"),
-                                    F.min(F.struct("file_id", "line_no")).alias("_ex"))
-    return (agg.where(F.col("lines") < below)
-            .select("template", "lines", F.col("_ex.file_id").alias("file_id"), F.col("_ex.line_no").alias("line_no")))
+    agg = t.groupBy("template").agg(F.count(F.lit(1)).alias("lines"), F.min(line_ref()).alias("_ex"))
+    file_id, line_no = line_of("_ex")
+    return agg.where(F.col("lines") < below).select("template", "lines", file_id.alias("file_id"),
+                                                    line_no.alias("line_no"))
 
 
 def message_signature(content: Column | str) -> Column:
@@ -47,7 +49,7 @@ def near_duplicates(records: DataFrame) -> DataFrame:
     distinct messages, lines, and the smallest message as an example.
     """
     s = records.withColumn("signature", message_signature("content"))
-    agg = s.groupBy("component", "signature").agg(
-        F.count_distinct("content").alias("messages"), F.count(F.lit(1)).alias("lines"),
-        F.min("content").alias("example"))
+    per_message = s.groupBy("component", "signature", "content").agg(F.count(F.lit(1)).alias("_n"))
+    agg = per_message.groupBy("component", "signature").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("_n").alias("lines"), F.min("content").alias("example"))
     return agg.where(F.col("messages") > 1)

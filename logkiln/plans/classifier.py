@@ -150,7 +150,7 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_entries(model: PipelineModel, entries: DataFrame) -> DataFrame:
     """Label exported entries: tag is the component and message the content.
     One row per distinct entry_id with its level and that level's probability."""
-    distinct = entries.dropDuplicates(["entry_id"])
+    distinct = entries.select("entry_id", "tag", "message").distinct()
     feats = distinct.select("entry_id", F.col("tag").alias("component"), F.col("message").alias("content"))
     scored = levels.score(model, feats)
     return scored.select("entry_id", "predicted_level", F.col("probability_of_prediction").alias("probability"))

@@ -74,7 +74,7 @@ def unseen_scoring_components(spark: SparkSession, tables_dir: str) -> DataFrame
     known = parse.kept_lines(inputs.log_lines(spark, tables_dir), levels=None, columns=["component"])
     known = known.select(F.col("component").alias("tag")).distinct()
     entries = inputs.scoring_input(spark, tables_dir).select("entry_id", "tag").where(F.col("tag").isNotNull())
-    entries = entries.dropDuplicates(["entry_id"])
+    entries = entries.distinct()
     unseen = entries.join(known, "tag", "left_anti")
     return unseen.groupBy("tag").agg(F.count(F.lit(1)).alias("entries"))
 
@@ -84,7 +84,7 @@ def scoring_vocabulary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = parse.kept_lines(inputs.log_lines(spark, tables_dir), columns=["content"])
     known = C.explode_rows(kept, F.array_distinct(C.alpha_tokens("content")), "word").distinct()
     entries = inputs.scoring_input(spark, tables_dir).select("entry_id", "message")
-    entries = entries.where(F.col("message").isNotNull()).dropDuplicates(["entry_id"])
+    entries = entries.where(F.col("message").isNotNull()).distinct()
     words = C.explode_rows(entries, F.array_distinct(C.alpha_tokens("message")), "word", ["entry_id"])
     unseen = words.join(known, "word", "left_anti")
     return unseen.groupBy("word").agg(F.count(F.lit(1)).alias("entries"))
