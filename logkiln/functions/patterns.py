@@ -32,8 +32,12 @@ WORD_CLASS = r"[\p{L}\p{Nd}_]"
 NON_WORD_CLASS = r"[^\p{L}\p{Nd}_]"
 
 # key=value or key: value; the value runs to the next blank or comma.
-PAIR_PATTERN = ("(" + WORD_CLASS + "+)" + WHITESPACE_CLASS + "*[:=]" + WHITESPACE_CLASS
-                + "*([^" + WHITESPACE_CHARS + ",]+)")
+# Same matches as (\w+)\s*[:=]\s*([^\s,]+) with Unicode \w and \s, in linear
+# time: a match can only start where a word starts (starting inside a word
+# fails wherever starting at the word failed), and no quantifier ever needs
+# to give characters back, so the scan never re-reads a long word.
+PAIR_PATTERN = ("(?<!" + WORD_CLASS + ")(" + WORD_CLASS + "++)" + WHITESPACE_CLASS + "*+[:=]"
+                + WHITESPACE_CLASS + "*+([^" + WHITESPACE_CHARS + ",]++)")
 
 # A number as the pair parser reads it: optional sign, ASCII digits with single
 # underscores between them, optional fraction (or a fraction alone), optional

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from logkiln.functions import columns as C
+from logkiln.functions import patterns as P
 from logkiln.ml import levels
 from logkiln.operators import evaluate, pairs, parse, profile
 from logkiln.plans import inputs
@@ -37,7 +37,7 @@ def _root(spark: SparkSession, tables_dir: str) -> str:
 def eligible_lines(lines: DataFrame) -> DataFrame:
     """Kept lines whose content holds a key/value pair, each on a hash side."""
     kept = parse.kept_lines(lines, columns=["level", "component", "content"])
-    kept = kept.where(F.size(C.pair_keys("content")) > 0)
+    kept = kept.where(F.col("content").rlike(P.PAIR_PATTERN))
     return evaluate.hash_split(kept, KEY, TEST_FRACTION, SPLIT_SEED)
 
 
