@@ -66,7 +66,7 @@ def fit_level_model(train: DataFrame, classifier=None, component_encoding: str =
     labels = levels.level_labels(train)
     keys = numeric_keys_of(train, max_keys) if max_keys else []
     pipe = levels.level_pipeline(keys, labels, classifier, component_encoding=component_encoding)
-    return pipe.fit(levels.with_label(train, labels))
+    return levels.fit_staged(pipe, levels.with_label(train, labels))
 
 
 def save_versioned(spark: SparkSession, model: PipelineModel, root: str) -> str:
@@ -183,7 +183,7 @@ def _split_features(spark: SparkSession, tables_dir: str):
     feats = levels.level_pipeline(keys, labels).getStages()[:-2]
     from pyspark.ml import Pipeline
 
-    fmodel = Pipeline(stages=feats).fit(train)
+    fmodel = levels.fit_staged(Pipeline(stages=feats), train)
     root = _root(spark, tables_dir)
     cols = [*KEY, "level", "features", levels.LABEL]
     fmodel.transform(levels.with_label(table, labels)).select(*cols, "side").write.mode("overwrite").parquet(
@@ -244,7 +244,7 @@ def level_classifier_tuning(spark: SparkSession, tables_dir: str, grid=(0.01, 0.
     best = max(scores, key=lambda t: (t[1], t[0]))
     root = _root(spark, tables_dir)
     final = levels.level_pipeline(keys, labels, levels.logistic_regression(reg_param=best[0]))
-    save_versioned(spark, final.fit(levels.with_label(train, labels)), f"{root}/tuned")
+    save_versioned(spark, levels.fit_staged(final, levels.with_label(train, labels)), f"{root}/tuned")
     return spark.createDataFrame([(r, a, r == best[0]) for r, a in scores],
                                  "reg_param double, mean_accuracy double, chosen boolean")
 
