@@ -162,3 +162,9 @@ def summary_reports(summary: DataFrame, levels: Sequence[str] = P.KEPT_LEVELS) -
         "level_counts": kept.select("level", F.col("rows").alias("count")).orderBy(F.desc("count"), F.asc("level")),
         "content_length_stats": stats,
     }
+
+
+def preview(df: DataFrame, order: Sequence, n: int = 20) -> DataFrame:
+    """The first ``n`` rows in ``order``: a bounded look at a result.
+    Planned as a per-partition top-n merged once, never a full sort."""
+    return df.orderBy(*order).limit(n)

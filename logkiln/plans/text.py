@@ -95,3 +95,16 @@ def hashed_tf_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     hashed = text.hashed_counts(_clean(spark, tables_dir), "tokens", 1000)
     return hashed.select(*KEY, vector_to_array("tf").alias("counts"))
+
+
+def tfidf_vectors(spark: SparkSession, tables_dir: str, num_features: int = 1000) -> DataFrame:
+    """Each kept line's hashed clean-token counts weighted by Spark's ``IDF``
+    (ln((N + 1) / (df + 1)) per bucket, no length normalisation), as sparse
+    parts: size, bucket indices and weights."""
+    from pyspark.ml.feature import IDF
+
+    hashed = text.hashed_counts(_clean(spark, tables_dir), "tokens", num_features)
+    weighted = IDF(inputCol="tf", outputCol="tfidf").fit(hashed).transform(hashed)
+    ex = weighted.select(*KEY, text.sparse_entries("tfidf").alias("_e"))
+    return ex.select(*KEY, F.lit(num_features).alias("size"), F.col("_e.bucket").alias("indices"),
+                     F.col("_e.count").alias("values"))

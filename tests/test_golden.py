@@ -249,3 +249,25 @@ def test_summary_reports_equal_direct_profiles(spark, mid_dir):
     b = profile.content_length_stats(parse.filter_levels(recs)).first()
     assert (a.n, a.min_length, a.max_length) == (b.n, b.min_length, b.max_length)
     assert a.mean == pytest.approx(b.mean) and a.stddev == pytest.approx(b.stddev)
+
+
+def test_tfidf_vectors_brute_force(spark, small_dir):
+    import math
+
+    from logkiln.plans import text as text_plans
+
+    vec = {(r.file_id, r.line_no): dict(zip(r.indices, r["values"]))
+           for r in text_plans.tfidf_vectors(spark, small_dir).collect()}
+    counts = {}
+    for r in text_plans.hashed_tf(spark, small_dir).collect():
+        counts.setdefault((r.file_id, r.line_no), {})[r.bucket] = r["count"]
+    n = len(vec)
+    df = {}
+    for buckets in counts.values():
+        for b in buckets:
+            df[b] = df.get(b, 0) + 1
+    for key, weights in vec.items():
+        want = {b: c * math.log((n + 1) / (df[b] + 1)) for b, c in counts.get(key, {}).items()}
+        assert set(weights) <= set(want)
+        for b, w in want.items():
+            assert weights.get(b, 0.0) == pytest.approx(w, abs=1e-9)
