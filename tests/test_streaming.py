@@ -67,3 +67,20 @@ def test_update_log_with_snapshots(spark):
     # replaying a batch rewrites the same folders
     S.append_batch(spark.createDataFrame([(0, 999)], "k int, v int"), 6, root, ["k"], compact_every=2)
     assert {r.k: r.v for r in S.latest_rows(spark, root, ["k"]).collect()}[0] == 999
+
+
+def test_stream_windows_ignore_session_zone(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="run-zone-")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    try:
+        source = S.read_line_stream(spark, small_dir, name_filter="log_lines.parquet")
+        S.error_spike_stream(source, inputs.log_files(spark, small_dir), root)
+        got = sorted(tuple(r) for r in S.latest_rows(spark, os.path.join(root, "counts"),
+                                                     ["device_id", "window_start"]).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    timed = jobs.parse.timed_lines(inputs.log_lines(spark, small_dir), inputs.log_files(spark, small_dir),
+                                   levels=("E", "F", "A"), require_device=True)
+    want = timed.groupBy("device_id", jobs.parse.C.truncate_minutes("line_time", 10).alias("w")).count()
+    assert got == sorted(tuple(r) for r in want.collect())
