@@ -107,3 +107,20 @@ def top_error_components_per_day(spark: SparkSession, tables_dir: str, top: int
                                   "component", top, count_name="errors")
 
 
+
+
+def device_model_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device model (name trimmed and lower-cased, since collectors report
+    it with varying case and trailing blanks): devices, files, parsed lines,
+    error lines (E, F, A) and their share."""
+    files = inputs.log_files(spark, tables_dir).select(
+        "file_id", "device_id", F.lower(F.trim("device_model")).alias("device_model"))
+    recs = parse.kept_lines(inputs.log_lines(spark, tables_dir), levels=None, columns=["level"])
+    per_file = recs.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("level").isin(list(P.ERROR_LEVELS)), 1)).alias("errors"))
+    joined = files.join(per_file, "file_id", "left")
+    out = joined.groupBy("device_model").agg(
+        F.count_distinct("device_id").alias("devices"), F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
+        F.coalesce(F.sum("errors"), F.lit(0)).cast("long").alias("errors"))
+    return out.withColumn("error_share", F.try_divide(F.col("errors").cast("double"), F.col("lines")))
