@@ -40,14 +40,15 @@ def series_positions(series: DataFrame, order: Sequence, by: Sequence[str] = (),
     chunk_expr = F.to_date(order[0]) if chunk is None else F.col(chunk)
     df = series.withColumn("_chunk", chunk_expr)
     in_chunk = Window.partitionBy(*by, "_chunk").orderBy(*order)
-    df = df.withColumn("_rn", F.row_number().over(in_chunk))
-    sizes = df.groupBy(*by, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    whole_chunk = Window.partitionBy(*by, "_chunk")
+    df = df.withColumn("_rn", F.row_number().over(in_chunk)).withColumn("_n", F.count(F.lit(1)).over(whole_chunk))
+    sizes = df.where(F.col("_rn") == 1).select(*by, "_chunk", "_n")
     before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*by, "_chunk",
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     out = df.join(offsets, [*by, "_chunk"])
     return (out.withColumn("pos", F.col("_offset") + F.col("_rn") - F.lit(1))
-            .drop("_chunk", "_rn", "_offset"))
+            .drop("_chunk", "_rn", "_n", "_offset"))
 
 
 def rolling_features(series: DataFrame, order: Sequence[str] = ("hour", "level"),
