@@ -62,6 +62,12 @@ def line_time(year: Column | str, date: Column | str, time: Column | str) -> Col
     return text.try_cast("timestamp_ntz")
 
 
+def valid_clock(time: Column | str) -> Column:
+    """True for a real clock time HH:mm:ss.SSS (hours 00-23, minutes and
+    seconds 00-59): exactly the times a full timestamp accepts."""
+    return _col(time).rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}$")
+
+
 def alpha_tokens(text: Column | str) -> Column:
     """Pieces of ``text`` between runs of Unicode white space that consist of
     letters only, in order, with case and repeats kept. NULL gives []."""

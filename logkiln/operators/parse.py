@@ -89,6 +89,21 @@ def with_line_time(records: DataFrame, files: DataFrame, keep_device: bool = Tru
     return out.drop("capture_year", "start_month")
 
 
+def with_day(per_file_date: DataFrame, files: DataFrame, require_device: bool = False) -> DataFrame:
+    """Attach ``device_id``, the line ``year`` and the calendar ``day`` to rows
+    keyed by ``file_id`` and ``date`` (usually per-file, per-date aggregates,
+    so the file table meets counts rather than lines). Rows whose date does
+    not exist in its year, or whose file has no capture year, are dropped."""
+    cal = file_calendar(files)
+    joined = per_file_date.join(cal, "file_id", "left")
+    year = C.line_year("capture_year", "start_month", "date")
+    day = C.line_time(year, "date", F.lit("00:00:00.000"))
+    out = joined.withColumn("year", year).withColumn("day", F.to_date(day)).where(F.col("day").isNotNull())
+    if require_device:
+        out = out.where(F.col("device_id").isNotNull())
+    return out.drop("capture_year", "start_month")
+
+
 def with_calendar(df: DataFrame, ts: str = "line_time") -> DataFrame:
     """Minute of hour, day of month and month of ``ts``; NULL with it."""
     return df.select("*", F.minute(ts).alias("minute"), F.dayofmonth(ts).alias("day"),

@@ -83,20 +83,33 @@ def component_level_profile(records: DataFrame) -> DataFrame:
     return agg.withColumn("error_share", share)
 
 
-def hourly_level_profile(timed: DataFrame) -> DataFrame:
-    """Lines and active days per hour of day and level."""
-    return (timed.groupBy(F.hour("line_time").alias("hour_of_day"), "level")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count_distinct(F.to_date("line_time")).alias("days")))
+def hourly_level_profile(hourly: DataFrame) -> DataFrame:
+    """Lines and active days per hour of day and level, from an hourly
+    series (``hour``, ``level``, ``count``) with one row per hour and level."""
+    return (hourly.groupBy(F.hour("hour").alias("hour_of_day"), "level")
+            .agg(F.sum("count").cast("long").alias("lines"), F.count(F.lit(1)).alias("days")))
 
 
-def device_daily_summary(timed: DataFrame) -> DataFrame:
+def device_daily_summary(records: DataFrame, files: DataFrame) -> DataFrame:
     """Per device and day: lines, error lines, their share, first and last
-    line time, and files contributing."""
+    line time, and files contributing.
+
+    ``records`` are distinct parsed lines (``file_id``, ``date``, ``time``,
+    ``level``). They are first reduced per file and date (clock times of one
+    file and date sort as text), and only those rows meet the file table.
+    """
+    from logkiln.operators.parse import with_day
+
     err = F.col("level").isin(list(P.ERROR_LEVELS))
-    agg = timed.groupBy("device_id", F.to_date("line_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("lines"), F.count(F.when(err, 1)).alias("errors"),
-        F.min("line_time").alias("first_time"), F.max("line_time").alias("last_time"),
+    per_file = (records.where(C.valid_clock("time")).groupBy("file_id", "date")
+                .agg(F.count(F.lit(1)).alias("_lines"), F.count(F.when(err, 1)).alias("_errors"),
+                     F.min("time").alias("_first"), F.max("time").alias("_last")))
+    dated = with_day(per_file, files, require_device=True)
+    dated = (dated.withColumn("_first_ts", C.line_time("year", "date", "_first"))
+             .withColumn("_last_ts", C.line_time("year", "date", "_last")))
+    agg = dated.groupBy("device_id", "day").agg(
+        F.sum("_lines").cast("long").alias("lines"), F.sum("_errors").cast("long").alias("errors"),
+        F.min("_first_ts").alias("first_time"), F.max("_last_ts").alias("last_time"),
         F.count_distinct("file_id").alias("files"))
     return agg.select("device_id", "day", "lines", "errors",
                       (F.col("errors").cast("double") / F.col("lines")).alias("error_share"),

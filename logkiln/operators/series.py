@@ -27,6 +27,32 @@ def level_time_counts(timed: DataFrame, minutes: int = 60, ts: str = "line_time"
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def hourly_counts(records: DataFrame, files: DataFrame, by_device: bool = False) -> DataFrame:
+    """Lines per wall-clock hour and level (and device) from distinct records
+    (``file_id``, ``date``, ``time``, ``level``) and the file table.
+
+    Counts are first taken per file, date, clock hour and level, right after
+    the de-duplicating shuffle; only those counts meet the file table (for
+    the capture year) and the final grouping, so no line crosses a second
+    shuffle. Lines whose date does not exist in their year, whose clock time
+    is impossible, or whose file has no capture year are left out, as they
+    have no timestamp.
+    """
+    from logkiln.operators.parse import file_calendar
+
+    pre = (records.where(C.valid_clock("time"))
+           .groupBy("file_id", "date", F.substring("time", 1, 2).alias("_hh"), "level")
+           .agg(F.count(F.lit(1)).alias("_n")))
+    joined = pre.join(file_calendar(files), "file_id", "left")
+    year = C.line_year("capture_year", "start_month", "date")
+    hour = C.line_time(year, "date", F.concat(F.col("_hh"), F.lit(":00:00.000")))
+    joined = joined.withColumn("hour", hour).where(F.col("hour").isNotNull())
+    by = ["device_id"] if by_device else []
+    if by_device:
+        joined = joined.where(F.col("device_id").isNotNull())
+    return joined.groupBy(*by, "hour", "level").agg(F.sum("_n").cast("long").alias("count"))
+
+
 def series_positions(series: DataFrame, order: Sequence, by: Sequence[str] = (),
                      chunk: str | None = None) -> DataFrame:
     """Add ``pos``, the 0-based row number of each row within its series.

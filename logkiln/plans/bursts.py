@@ -10,9 +10,8 @@ from logkiln.plans import inputs
 
 
 def _counts(spark: SparkSession, tables_dir: str, by: tuple[str, ...] = ()) -> DataFrame:
-    timed = parse.timed_lines(inputs.log_lines(spark, tables_dir), inputs.log_files(spark, tables_dir),
-                              require_device=bool(by))
-    return series.level_time_counts(timed, by=by)
+    recs = parse.kept_lines(inputs.log_lines(spark, tables_dir), columns=["date", "time", "level"])
+    return series.hourly_counts(recs, inputs.log_files(spark, tables_dir), by_device=bool(by))
 
 
 def level_time_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logkiln.functions import columns as C
 from logkiln.functions import patterns as P
 from logkiln.operators import parse, profile
 from logkiln.plans import inputs
@@ -71,23 +72,27 @@ def component_level_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_level_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept-level volume spread over the hours of the day."""
-    timed = parse.timed_lines(inputs.log_lines(spark, tables_dir), inputs.log_files(spark, tables_dir))
-    return profile.hourly_level_profile(timed)
+    from logkiln.operators import series
+
+    recs = parse.kept_lines(inputs.log_lines(spark, tables_dir), columns=["date", "time", "level"])
+    return profile.hourly_level_profile(series.hourly_counts(recs, inputs.log_files(spark, tables_dir)))
 
 
 def device_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device and day: volume, errors, first and last line, files."""
-    timed = parse.timed_lines(inputs.log_lines(spark, tables_dir), inputs.log_files(spark, tables_dir),
-                              levels=None, require_device=True)
-    return profile.device_daily_summary(timed)
+    recs = parse.kept_lines(inputs.log_lines(spark, tables_dir), levels=None, columns=["date", "time", "level"])
+    return profile.device_daily_summary(recs, inputs.log_files(spark, tables_dir))
 
 
 def distinct_components_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and distinct components per calendar day."""
-    timed = parse.timed_lines(inputs.log_lines(spark, tables_dir), inputs.log_files(spark, tables_dir),
-                              levels=None, columns=("component",))
-    per_day = profile.distinct_per_group(timed.withColumn("day", F.to_date("line_time")), ["day"],
-                                         "component", "components", total_name="lines")
+    recs = parse.kept_lines(inputs.log_lines(spark, tables_dir), levels=None, columns=["date", "time", "component"])
+    per_file = (recs.where(C.valid_clock("time")).groupBy("file_id", "date", "component")
+                .agg(F.count(F.lit(1)).alias("_n")))
+    dated = parse.with_day(per_file, inputs.log_files(spark, tables_dir))
+    per_pair = dated.groupBy("day", "component").agg(F.sum("_n").alias("_n"))
+    per_day = per_pair.groupBy("day").agg(F.sum("_n").cast("long").alias("lines"),
+                                          F.count(F.lit(1)).alias("components"))
     return per_day.select("day", "lines", "components")
 
 
@@ -101,10 +106,11 @@ def top_error_components_per_day(spark: SparkSession, tables_dir: str, top: int
     """The ``top`` components with most error lines on each day."""
     from logkiln.operators import timeline
 
-    timed = parse.timed_lines(inputs.log_lines(spark, tables_dir), inputs.log_files(spark, tables_dir),
-                              levels=("E",), columns=("component",))
-    return timeline.top_per_group(timed.withColumn("day", F.to_date("line_time")), ["day"],
-                                  "component", top, count_name="errors")
+    recs = parse.kept_lines(inputs.log_lines(spark, tables_dir), levels=("E",), columns=["date", "time", "component"])
+    per_file = (recs.where(C.valid_clock("time")).groupBy("file_id", "date", "component")
+                .agg(F.count(F.lit(1)).alias("_n")))
+    dated = parse.with_day(per_file, inputs.log_files(spark, tables_dir))
+    return timeline.top_per_group(dated, ["day"], "component", top, count_name="errors", weight="_n")
 
 
 
