@@ -43,3 +43,26 @@ def test_incremental_ingest_survives_a_stop(spark, small_dir):
     batch = jobs.run_log_ingest(lines, files, tempfile.mkdtemp(prefix="run-full-"))
     assert _rows(final) == _rows(batch)
     assert final.count() == final.select("file_id", "line_no").distinct().count()
+
+
+def test_redelivered_files_exact(spark):
+    import datetime as dt
+
+    from logkiln.operators import dedup
+
+    t = dt.datetime(2024, 1, 1)
+    files = spark.createDataFrame([
+        (1, 7, "a.log", t), (2, 7, "a.log", t + dt.timedelta(hours=1)),   # 2 copies 1
+        (3, 7, "a.log", t + dt.timedelta(hours=2)),                        # one line differs
+        (4, None, "b.log", t + dt.timedelta(hours=1)), (5, None, "b.log", t),  # NULL device, 4 copies 5
+        (6, 8, "c.log", t), (7, 8, "c.log", t),                            # both empty: 7 copies 6
+    ], "file_id long, device_id long, file_name string, uploaded_at timestamp")
+    lines = spark.createDataFrame(
+        [(f, n, v) for f in (1, 2) for n, v in [(1, "x"), (2, None), (3, "z")]]
+        + [(3, 1, "x"), (3, 2, None), (3, 3, "Z")]
+        + [(f, n, v) for f in (4, 5) for n, v in [(1, "p"), (2, "q")]],
+        "file_id long, line_no int, value string")
+    got = sorted(tuple(r) for r in dedup.redelivered_files(lines, files).collect())
+    assert got == [(2, 1), (4, 5), (7, 6)]
+    kept = dedup.drop_redelivered(lines, files)
+    assert sorted({r.file_id for r in kept.collect()}) == [1, 3, 5]
