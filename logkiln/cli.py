@@ -51,7 +51,6 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"logkiln {args.command}").getOrCreate()
     if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-        spark.conf.set("spark.checkpoint.dir", f"{args.out}/checkpoints")
         spark.sparkContext.setCheckpointDir(f"{args.out}/checkpoints")
 
     if args.command == "score-levels":

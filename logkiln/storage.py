@@ -1,10 +1,10 @@
 """Where jobs keep their outputs, checkpoints and saved models.
 
 Everything a job writes lives under one shared root: the folder the session
-names in ``spark.checkpoint.dir``. On a cluster that must be a shared,
-fault-tolerant file system, so it is never guessed. Only a local-mode session
-with no setting gets a fresh private folder, which is then also registered as
-its checkpoint folder.
+names in ``spark.checkpoint.dir`` (or has set with ``setCheckpointDir``). On
+a cluster that must be a shared, fault-tolerant file system, so it is never
+guessed. Only a local-mode session with neither gets a fresh private folder,
+registered as its checkpoint folder.
 """
 
 from __future__ import annotations
@@ -29,10 +29,8 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder that "
             "every executor can reach before running jobs that write output")
-    root = tempfile.mkdtemp(prefix="logkiln-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logkiln-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def _join(root: str, *parts: str) -> str:
