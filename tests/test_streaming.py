@@ -31,14 +31,18 @@ def test_ingest_and_counts_survive_restarts(spark, small_dir):
     first = order[: len(order) // 2]
     _land(spark, lines, landing, 1, F.col("file_id").isin(first))
     S.ingest_stream(S.read_line_stream(spark, src), files, os.path.join(work, "ingest"))
+    S.ingest_stream(S.read_line_stream(spark, src), files, os.path.join(work, "merged"), dedupe="merge", buckets=4)
     S.level_count_stream(S.read_line_stream(spark, src), files, os.path.join(work, "counts"), alerts=True)
     _land(spark, lines, landing, 2, ~F.col("file_id").isin(first))
     # a retried upload: verbatim copies of lines that were already delivered
     _land(spark, lines, landing, 3, F.col("file_id").isin(first) & (F.col("line_no") % 5 == 0))
     S.ingest_stream(S.read_line_stream(spark, src), files, os.path.join(work, "ingest"))
+    S.ingest_stream(S.read_line_stream(spark, src), files, os.path.join(work, "merged"), dedupe="merge", buckets=4)
     S.level_count_stream(S.read_line_stream(spark, src), files, os.path.join(work, "counts"), alerts=True)
 
-    table = spark.read.parquet(os.path.join(work, "ingest", "table")).drop("batch")
+    merged = spark.read.parquet(os.path.join(work, "merged", "table")).drop("batch", "file_bucket")
+    table = spark.read.parquet(os.path.join(work, "ingest", "table")).drop("batch", "file_bucket")
+    assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in table.collect())
     batch = jobs.run_log_ingest(lines, files, os.path.join(work, "batch"))
     assert table.count() == batch.count() == table.select("file_id", "line_no").distinct().count()
     assert table.exceptAll(batch.select(*table.columns)).count() == 0
