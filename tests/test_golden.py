@@ -271,3 +271,24 @@ def test_tfidf_vectors_brute_force(spark, small_dir):
         assert set(weights) <= set(want)
         for b, w in want.items():
             assert weights.get(b, 0.0) == pytest.approx(w, abs=1e-9)
+
+
+def test_default_pairs_and_widening(spark):
+    df = spark.createDataFrame([(1, {"a": "1"}), (2, None)], "id int, key_value_map map<string,string>")
+    rows = {r.id: r.key_value_map for r in pairs.default_pairs(df).collect()}
+    assert rows == {1: {"a": "1"}, 2: {"default_key": "N/A"}}
+    nums = spark.createDataFrame([(1, {"Rate": 2.0, "rate": float("nan")}), (2, {})], "id int, numbers map<string,double>")
+    names = pairs.key_column_names(["Rate", "rate", "x-y"])
+    assert names == ["kv_Rate", "kv_rate_2", "kv_x_y"]
+    wide = pairs.widen_numeric(nums, ["Rate", "rate"], fill=0.0).orderBy("id").collect()
+    assert (wide[0].kv_Rate, wide[0].kv_rate_2) == (2.0, 0.0)
+    assert (wide[1].kv_Rate, wide[1].kv_rate_2) == (0.0, 0.0)
+    raw = pairs.widen_numeric(nums, ["Rate"]).orderBy("id").collect()
+    assert raw[1].kv_Rate is None
+
+
+def test_preview_is_ordered_and_bounded(spark):
+    from logkiln.operators import profile
+
+    df = spark.range(100).select((F.col("id") * 7 % 100).alias("v"))
+    assert [r.v for r in profile.preview(df, [F.desc("v")], 3).collect()] == [99, 98, 97]
