@@ -6,9 +6,10 @@
     python -m logkiln.cli detect-bursts (--tables DIR | --logs PATH... --year Y) --out DIR
 
 Inputs are either a folder of the collector's Parquet tables or raw logcat
-text files (with the capture year they were recorded in). Each job writes
-its tables and reports under ``--out``, which also serves as the Spark
-checkpoint folder when the session has none.
+text files (with the capture year they were recorded in). Each job adds a
+new run of its tables and reports under ``--out`` (nothing there is
+removed), which also serves as the Spark checkpoint folder when the session
+has none.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import SparkSession
 
 from logkiln.plans import classifier, jobs
 from logkiln.sources import load_model, read_csv, read_table, read_text_logs, text_file_table
+from logkiln.storage import publish
 
 ENTRY_SCHEMA = "entry_id long, logged_at string, pid int, tid int, tag string, message string"
 
@@ -56,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "score-levels":
         model = load_model(args.model)
         entries = read_csv(spark, args.input, ENTRY_SCHEMA) if args.csv else spark.read.parquet(args.input)
-        classifier.score_entries(model, entries).write.mode("overwrite").parquet(f"{args.out}/labeled")
+        publish(classifier.score_entries(model, entries), f"{args.out}/labeled")
         return
     lines, files = _inputs(spark, args)
     if args.command == "ingest":

@@ -15,14 +15,13 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from logkiln.functions import patterns as P
 from logkiln.ml import levels
 from logkiln.operators import evaluate, pairs, parse, profile
 from logkiln.plans import inputs
 from logkiln.sources import load_model, save_model
-from logkiln.storage import job_dir
+from logkiln.storage import job_dir, latest_path, publish, record_run
 
 KEY = ["file_id", "line_no"]
 TEST_FRACTION = 0.2
@@ -48,9 +47,7 @@ def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     iterations); reading a written table keeps each pass from re-parsing the
     raw logs and survives the loss of executors.
     """
-    path = f"{_root(spark, tables_dir)}/input"
-    eligible_lines(inputs.log_lines(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(eligible_lines(inputs.log_lines(spark, tables_dir)), f"{_root(spark, tables_dir)}/input")
 
 
 def numeric_keys_of(train: DataFrame, limit: int = MAX_KEYS) -> list[str]:
@@ -70,21 +67,21 @@ def fit_level_model(train: DataFrame, classifier=None, component_encoding: str =
 
 
 def save_versioned(spark: SparkSession, model: PipelineModel, root: str) -> str:
-    """Save ``model`` in a new folder and point ``latest`` at it."""
-    path = f"{root}/models/{uuid.uuid4().hex}"
+    """Save ``model`` in a new folder under ``root/models`` and record it as
+    the latest model there."""
+    path = f"{root}/models/run={uuid.uuid4().hex}"
     save_model(model, path)
-    spark.createDataFrame([(path,)], "path string").write.mode("overwrite").parquet(f"{root}/latest")
+    record_run(spark, f"{root}/models", path)
     return path
 
 
 def latest_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The last saved level model for these tables; trains one if none exists."""
     root = _root(spark, tables_dir)
-    try:
-        path = spark.read.parquet(f"{root}/latest").first().path
-    except AnalysisException:
+    path = latest_path(spark, f"{root}/models")
+    if path is None:
         level_classifier_job(spark, tables_dir)
-        path = spark.read.parquet(f"{root}/latest").first().path
+        path = latest_path(spark, f"{root}/models")
     return load_model(path)
 
 
@@ -111,22 +108,17 @@ def run_level_classifier(spark: SparkSession, lines: DataFrame, root: str, class
     length statistics), ``confusion/`` (by actual level), ``metrics/`` and a
     new model folder. Returns the per-level metrics.
     """
-    summary_path = f"{root}/profile/summary"
-    profile.level_summary(parse.parse_logs(lines).select("level", "content")).write.mode("overwrite").parquet(
-        summary_path)
-    for name, report in profile.summary_reports(spark.read.parquet(summary_path)).items():
-        report.write.mode("overwrite").parquet(f"{root}/profile/{name}")
-    eligible_lines(lines).write.mode("overwrite").parquet(f"{root}/input")
-    table = spark.read.parquet(f"{root}/input")
+    summary = publish(profile.level_summary(parse.parse_logs(lines).select("level", "content")),
+                      f"{root}/profile/summary")
+    for name, report in profile.summary_reports(summary).items():
+        publish(report, f"{root}/profile/{name}")
+    table = publish(eligible_lines(lines), f"{root}/input")
     model = fit_level_model(table.where(F.col("side") == "train"), classifier, component_encoding)
     save_versioned(spark, model, root)
     pred = model.transform(table.where(F.col("side") == "test")).select(*KEY, "level", "predicted_level")
-    pred.write.mode("overwrite").parquet(f"{root}/test_predictions")
-    pred = spark.read.parquet(f"{root}/test_predictions")
-    evaluate.confusion_by_actual(evaluate.confusion_counts(pred)).write.mode("overwrite").parquet(
-        f"{root}/confusion")
-    level_metrics(pred).write.mode("overwrite").parquet(f"{root}/metrics")
-    return spark.read.parquet(f"{root}/metrics")
+    pred = publish(pred, f"{root}/test_predictions")
+    publish(evaluate.confusion_by_actual(evaluate.confusion_counts(pred)), f"{root}/confusion")
+    return publish(level_metrics(pred), f"{root}/metrics")
 
 
 def level_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,9 +153,7 @@ def level_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     to the job folder and returned from there."""
     model = latest_model(spark, tables_dir)
     labeled = score_entries(model, inputs.scoring_input(spark, tables_dir))
-    out = f"{job_dir(spark, 'level_scoring', tables_dir)}/labeled"
-    labeled.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return publish(labeled, f"{job_dir(spark, 'level_scoring', tables_dir)}/labeled")
 
 
 def label_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,9 +176,7 @@ def _split_features(spark: SparkSession, tables_dir: str):
     fmodel = levels.fit_staged(Pipeline(stages=feats), train)
     root = _root(spark, tables_dir)
     cols = [*KEY, "level", "features", levels.LABEL]
-    fmodel.transform(levels.with_label(table, labels)).select(*cols, "side").write.mode("overwrite").parquet(
-        f"{root}/features")
-    featured = spark.read.parquet(f"{root}/features")
+    featured = publish(fmodel.transform(levels.with_label(table, labels)).select(*cols, "side"), f"{root}/features")
     return featured.where(F.col("side") == "train"), featured.where(F.col("side") == "test"), labels
 
 

@@ -7,7 +7,7 @@ the same input replaces its output instead of adding to it.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 from logkiln.ml import bursts as forest
 from logkiln.operators import evaluate, parse, series
 from logkiln.plans import inputs
-from logkiln.storage import job_dir
+from logkiln.storage import job_dir, latest_path, publish
 
 KEY = ["file_id", "line_no"]
 TYPED_COLUMNS = ["file_id", "line_no", "device_id", "date", "time", "pid", "tid", "level", "component",
@@ -36,25 +36,20 @@ def typed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return parse.with_line_time(recs, files)
 
 
-def write_ingest(typed: DataFrame, out: str, part: str = "") -> None:
-    """Write parsed rows to ``out/table`` and the rest to ``out/quarantine``
-    (each under the sub-folder ``part`` when given), replacing what was there.
-
-    The typed rows are staged once so the two outputs do not parse twice.
-    """
-    spark = typed.sparkSession
-    staged = f"{out}/staged{part}"
-    typed.write.mode("overwrite").parquet(staged)
-    st = spark.read.parquet(staged)
-    st.where(F.col("_parsed")).select(*TYPED_COLUMNS).write.mode("overwrite").parquet(f"{out}/table{part}")
-    st.where(~F.col("_parsed")).select(*KEY, "value").write.mode("overwrite").parquet(f"{out}/quarantine{part}")
+def write_ingest(typed: DataFrame, out: str) -> DataFrame:
+    """Publish parsed rows as ``out/table`` and the rest as ``out/quarantine``
+    (new runs of each; readers see the latest). The typed rows are staged
+    once so the two outputs do not parse twice. Returns the table."""
+    st = publish(typed, f"{out}/staged")
+    table = publish(st.where(F.col("_parsed")).select(*TYPED_COLUMNS), f"{out}/table")
+    publish(st.where(~F.col("_parsed")).select(*KEY, "value"), f"{out}/quarantine")
+    return table
 
 
 def run_log_ingest(lines: DataFrame, files: DataFrame, out: str) -> DataFrame:
     """Parse all delivered lines into ``out/table``; NULL and unparsed lines go
     to ``out/quarantine`` with their raw value. A rerun replaces both."""
-    write_ingest(typed_lines(lines, files), out)
-    return lines.sparkSession.read.parquet(f"{out}/table")
+    return write_ingest(typed_lines(lines, files), out)
 
 
 def log_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,9 +70,9 @@ def ingest_next_files(spark: SparkSession, lines: DataFrame, files: DataFrame, o
     """One incremental run: ingest the next ``max_files`` delivered files (in
     upload order) that no earlier run completed. Returns the number taken.
 
-    The run's files decide its output folder (a hash of their ids), so a run
-    stopped before recording progress is redone into the same folder, and
-    the progress log only lists runs whose output is complete.
+    Each run writes to a new folder and only then appends its files to the
+    progress log, so a run stopped before that is simply redone (its partial
+    folder is never read) and the table is assembled from completed runs.
     """
     progress = _read_or_none(spark, f"{out}/progress")
     pending = files.select("file_id", "uploaded_at")
@@ -86,10 +81,10 @@ def ingest_next_files(spark: SparkSession, lines: DataFrame, files: DataFrame, o
     batch = [r.file_id for r in pending.orderBy("uploaded_at", "file_id").limit(max_files).collect()]
     if not batch:
         return 0
-    run = hashlib.sha1(",".join(map(str, batch)).encode()).hexdigest()[:16]
+    run = uuid.uuid4().hex
     chosen = spark.createDataFrame([(f,) for f in batch], "file_id long")
     part = lines.join(chosen, "file_id", "left_semi")
-    write_ingest(typed_lines(part, files), out, f"/run={run}")
+    write_ingest(typed_lines(part, files), f"{out}/runs/{run}")
     spark.createDataFrame([(f, run) for f in batch], "file_id long, run string") \
         .write.mode("append").parquet(f"{out}/progress")
     return len(batch)
@@ -105,10 +100,11 @@ def incremental_log_ingest(spark: SparkSession, tables_dir: str, max_files: int
 
 
 def read_incremental_table(spark: SparkSession, out: str) -> DataFrame:
-    """The typed table assembled from completed incremental runs."""
-    progress = spark.read.parquet(f"{out}/progress").select("run").distinct()
-    runs = spark.read.parquet(f"{out}/table")
-    return runs.join(progress, "run", "left_semi").select(*TYPED_COLUMNS).dropDuplicates(KEY)
+    """The typed table assembled from completed incremental runs (one path
+    per completed run reaches the driver)."""
+    runs = [r.run for r in spark.read.parquet(f"{out}/progress").select("run").distinct().collect()]
+    paths = [latest_path(spark, f"{out}/runs/{run}/table") for run in runs]
+    return spark.read.parquet(*paths).select(*TYPED_COLUMNS).distinct()
 
 
 def run_burst_detection(spark: SparkSession, lines: DataFrame, files: DataFrame, out: str,
@@ -120,22 +116,21 @@ def run_burst_detection(spark: SparkSession, lines: DataFrame, files: DataFrame,
     ``confusion`` (rows by prediction) and ``report`` (accuracy beside the
     majority-class rate); returns the test predictions.
     """
-    counts = series.level_time_counts(parse.timed_lines(lines, files))
-    series.flag_bursts(counts).select(*series.BURST_COLUMNS).write.mode("overwrite").parquet(f"{out}/features")
-    feats = evaluate.hash_split(spark.read.parquet(f"{out}/features"), ["hour", "level"], test_fraction, seed)
+    counts = series.hourly_counts(parse.kept_lines(lines, columns=["date", "time", "level"]), files)
+    flags = publish(series.flag_bursts(counts).select(*series.BURST_COLUMNS), f"{out}/features")
+    feats = evaluate.hash_split(flags, ["hour", "level"], test_fraction, seed)
     model = forest.fit_burst_model(feats.where(F.col("side") == "train"), seed=seed)
     pred = model.transform(feats.where(F.col("side") == "test"))
     pred = pred.select("hour", "level", "count", "anomaly", F.col("prediction").cast("int").alias("prediction"))
-    pred.write.mode("overwrite").parquet(f"{out}/predictions")
-    pred = spark.read.parquet(f"{out}/predictions")
+    pred = publish(pred, f"{out}/predictions")
     scored = pred.select(F.col("anomaly").alias("actual"), "prediction")
-    evaluate.binary_confusion_by_predicted(scored).write.mode("overwrite").parquet(f"{out}/confusion")
+    publish(evaluate.binary_confusion_by_predicted(scored), f"{out}/confusion")
     hits = F.count(F.when(F.col("prediction") == F.col("anomaly"), 1))
     ones = F.count(F.when(F.col("anomaly") == 1, 1))
     n = F.count(F.lit(1))
     report = pred.agg(n.alias("test_rows"), (hits / n).alias("accuracy"),
                       (F.greatest(ones, n - ones) / n).alias("majority_rate"))
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    publish(report, f"{out}/report")
     return pred
 
 

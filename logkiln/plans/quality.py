@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logkiln.functions import columns as C
 from logkiln.operators import dedup, intake, parse, templates
 from logkiln.plans import inputs
-from logkiln.storage import job_dir
+from logkiln.storage import job_dir, publish
 
 
 def _kept(spark: SparkSession, tables_dir: str, levels=parse.P.KEPT_LEVELS) -> DataFrame:
@@ -43,8 +43,8 @@ def redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct = parse.distinct_lines(lines)
     dropped = dedup.redelivered_files(distinct, files)
     out = job_dir(spark, "redelivery_dedup", tables_dir)
-    dropped.write.mode("overwrite").parquet(f"{out}/dropped_files")
-    kept = distinct.join(spark.read.parquet(f"{out}/dropped_files").select("file_id"), "file_id", "left_anti")
+    dropped = publish(dropped, f"{out}/dropped_files")
+    kept = distinct.join(dropped.select("file_id"), "file_id", "left_anti")
     return kept.select("file_id", "line_no", "value")
 
 
@@ -62,10 +62,9 @@ def scoring_input_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     checked = intake.validate_entries(inputs.scoring_input(spark, tables_dir))
     out = job_dir(spark, "scoring_input_validation", tables_dir)
-    checked.write.mode("overwrite").parquet(f"{out}/checked")
-    checked = spark.read.parquet(f"{out}/checked")
-    checked.where(~F.col("is_valid")).write.mode("overwrite").parquet(f"{out}/quarantine")
-    checked.where(F.col("is_valid")).drop("reason", "is_valid").write.mode("overwrite").parquet(f"{out}/valid")
+    checked = publish(checked, f"{out}/checked")
+    publish(checked.where(~F.col("is_valid")), f"{out}/quarantine")
+    publish(checked.where(F.col("is_valid")).drop("reason", "is_valid"), f"{out}/valid")
     return checked.select("entry_id", "is_valid", "reason")
 
 

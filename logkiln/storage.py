@@ -12,9 +12,12 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -62,3 +65,80 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def publish(df: DataFrame, base: str) -> DataFrame:
+    """Write ``df`` as a new run of the table at ``base`` and return it.
+
+    Each run goes to its own new folder ``base/run=<id>`` and is then
+    recorded in the append-only log ``base/_commits``; readers take the
+    latest committed run (:func:`read_latest`). A rerun therefore replaces
+    the table for every reader, a run that stopped half-way is never seen,
+    and no earlier file is ever removed.
+    """
+    spark = df.sparkSession
+    path = _join(base, f"run={uuid.uuid4().hex}")
+    df.write.parquet(path)
+    _commit(spark, base, path)
+    return spark.read.parquet(path)
+
+
+def record_run(spark: SparkSession, base: str, path: str) -> None:
+    """Record ``path`` (written by the caller, e.g. a saved model) as the
+    latest run of ``base``."""
+    _commit(spark, base, path)
+
+
+def _commit(spark: SparkSession, base: str, path: str, batch: int | None = None) -> None:
+    row = [(path, batch, time.time_ns())]
+    spark.createDataFrame(row, "path string, batch long, at long").write.mode("append").parquet(
+        _join(base, "_commits"))
+
+
+def latest_path(spark: SparkSession, base: str) -> str | None:
+    """The folder of the latest committed run of ``base``, or None."""
+    try:
+        commits = spark.read.parquet(_join(base, "_commits"))
+    except AnalysisException:
+        return None
+    last = commits.orderBy(F.desc("at")).select("path").first()
+    return None if last is None else last.path
+
+
+def read_latest(spark: SparkSession, base: str) -> DataFrame:
+    """The latest committed run of the table at ``base``."""
+    path = latest_path(spark, base)
+    if path is None:
+        raise FileNotFoundError(f"no committed run under {base}")
+    return spark.read.parquet(path)
+
+
+def commit_batch(df: DataFrame, base: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one streaming micro-batch to a new attempt folder under
+    ``base/batch=<id>`` and commit it. A replayed batch adds a newer attempt;
+    readers keep the latest committed attempt of each batch."""
+    path = _join(base, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
+    _commit(df.sparkSession, base, path, batch_id)
+
+
+def committed_batches(spark: SparkSession, base: str, where: str | None = None) -> list[tuple[int, str]]:
+    """(batch id, folder) of the latest committed attempt of each batch,
+    optionally filtered by a condition on ``batch``."""
+    try:
+        commits = spark.read.parquet(_join(base, "_commits"))
+    except AnalysisException:
+        return []
+    if where:
+        commits = commits.where(where)
+    latest = commits.groupBy("batch").agg(F.max_by("path", "at").alias("path"))
+    return sorted((r.batch, r.path) for r in latest.collect())
+
+
+def read_batches(spark: SparkSession, base: str, where: str | None = None) -> DataFrame | None:
+    """Rows of the committed batches (with a ``batch`` column), or None."""
+    found = committed_batches(spark, base, where)
+    if not found:
+        return None
+    return spark.read.option("basePath", base).parquet(*[p for _, p in found]).drop("attempt")

@@ -3,11 +3,11 @@ without losing or doubling rows."""
 
 from __future__ import annotations
 
-import hashlib
 import os
 import tempfile
 
 from logkiln.plans import inputs, jobs
+from logkiln.storage import read_latest
 
 
 def _rows(df):
@@ -20,8 +20,8 @@ def test_ingest_rerun_replaces(spark, small_dir):
     first = _rows(jobs.run_log_ingest(lines, files, out))
     second = _rows(jobs.run_log_ingest(lines, files, out))
     assert first == second
-    table = spark.read.parquet(os.path.join(out, "table"))
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    table = read_latest(spark, os.path.join(out, "table"))
+    quarantine = read_latest(spark, os.path.join(out, "quarantine"))
     keys = lines.select("file_id", "line_no").distinct()
     both = table.select("file_id", "line_no").unionByName(quarantine.select("file_id", "line_no"))
     assert both.count() == keys.count() == both.distinct().count()
@@ -34,9 +34,8 @@ def test_incremental_ingest_survives_a_stop(spark, small_dir):
     # a run that wrote its output and stopped before recording progress
     done = {r.file_id for r in spark.read.parquet(os.path.join(out, "progress")).collect()}
     pending = [r.file_id for r in files.orderBy("uploaded_at", "file_id").collect() if r.file_id not in done][:2]
-    run = hashlib.sha1(",".join(map(str, pending)).encode()).hexdigest()[:16]
     part = lines.where(lines.file_id.isin(pending))
-    jobs.write_ingest(jobs.typed_lines(part, files), out, f"/run={run}")
+    jobs.write_ingest(jobs.typed_lines(part, files), os.path.join(out, "runs", "stopped"))
     while jobs.ingest_next_files(spark, lines, files, out, 2):
         pass
     final = jobs.read_incremental_table(spark, out)

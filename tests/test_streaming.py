@@ -10,6 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from logkiln.plans import bursts, inputs, jobs
+from logkiln.storage import committed_batches, read_batches
 from logkiln.streaming import logs as S
 
 
@@ -40,8 +41,8 @@ def test_ingest_and_counts_survive_restarts(spark, small_dir):
     S.ingest_stream(S.read_line_stream(spark, src), files, os.path.join(work, "merged"), dedupe="merge", buckets=4)
     S.level_count_stream(S.read_line_stream(spark, src), files, os.path.join(work, "counts"), alerts=True)
 
-    merged = spark.read.parquet(os.path.join(work, "merged", "table")).drop("batch", "file_bucket")
-    table = spark.read.parquet(os.path.join(work, "ingest", "table")).drop("batch", "file_bucket")
+    merged = read_batches(spark, os.path.join(work, "merged", "table")).drop("batch", "file_bucket")
+    table = read_batches(spark, os.path.join(work, "ingest", "table")).drop("batch", "file_bucket")
     assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in table.collect())
     batch = jobs.run_log_ingest(lines, files, os.path.join(work, "batch"))
     assert table.count() == batch.count() == table.select("file_id", "line_no").distinct().count()
@@ -65,10 +66,10 @@ def test_update_log_with_snapshots(spark):
         for k, v in rows:
             expected[k] = v
         S.append_batch(spark.createDataFrame(rows, "k int, v int"), batch, root, ["k"], compact_every=2)
-    assert os.path.isdir(os.path.join(root, "snapshots", "batch=6"))
+    assert [b for b, _ in committed_batches(spark, os.path.join(root, "snapshots"))] == [2, 4, 6]
     got = {r.k: r.v for r in S.latest_rows(spark, root, ["k"]).collect()}
     assert got == expected
-    # replaying a batch rewrites the same folders
+    # a replayed batch commits a newer attempt, which readers prefer
     S.append_batch(spark.createDataFrame([(0, 999)], "k int, v int"), 6, root, ["k"], compact_every=2)
     assert {r.k: r.v for r in S.latest_rows(spark, root, ["k"]).collect()}[0] == 999
 
