@@ -137,8 +137,12 @@ def committed_batches(spark: SparkSession, base: str, where: str | None = None)
 
 
 def read_batches(spark: SparkSession, base: str, where: str | None = None) -> DataFrame | None:
-    """Rows of the committed batches (with a ``batch`` column), or None."""
+    """Rows of the committed batches (with a ``batch`` column), or None when
+    none has rows."""
     found = committed_batches(spark, base, where)
     if not found:
         return None
-    return spark.read.option("basePath", base).parquet(*[p for _, p in found]).drop("attempt")
+    try:
+        return spark.read.option("basePath", base).parquet(*[p for _, p in found]).drop("attempt")
+    except AnalysisException:
+        return None  # every committed batch was empty: there is no file to read a schema from
