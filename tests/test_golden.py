@@ -292,3 +292,41 @@ def test_preview_is_ordered_and_bounded(spark):
 
     df = spark.range(100).select((F.col("id") * 7 % 100).alias("v"))
     assert [r.v for r in profile.preview(df, [F.desc("v")], 3).collect()] == [99, 98, 97]
+
+
+def test_metrics_agree_with_spark_evaluator(spark):
+    import random
+
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    rnd = random.Random(3)
+    rows = [(float(a), float(a if rnd.random() < 0.7 else rnd.randrange(4))) for a in (rnd.randrange(4) for _ in range(500))]
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    letters = df.select(F.col("label").cast("int").cast("string").alias("level"),
+                        F.col("prediction").cast("int").cast("string").alias("predicted_level"))
+    acc = evaluate.accuracy(letters).first().accuracy
+    ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
+    assert acc == pytest.approx(ev.setMetricName("accuracy").evaluate(df))
+    per = {r.level: r for r in evaluate.class_metrics(evaluate.confusion_counts(letters),
+                                                       classes=["0", "1", "2", "3"]).collect()}
+    for c in range(4):
+        for ours, theirs in (("precision", "precisionByLabel"), ("recall", "recallByLabel"), ("f1", "fMeasureByLabel")):
+            want = ev.setMetricName(theirs).setMetricLabel(float(c)).evaluate(df)
+            assert getattr(per[str(c)], ours) == pytest.approx(want)
+
+
+def test_results_survive_repartitioning(spark, small_dir):
+    from logkiln.operators import profile
+    from logkiln.plans import inputs
+
+    lines = inputs.log_lines(spark, small_dir)
+    files = inputs.log_files(spark, small_dir)
+
+    def run(df):
+        recs = parse.kept_lines(df, columns=["date", "time", "level", "component"])
+        hourly = series.hourly_counts(recs, files)
+        return (sorted(tuple(r) for r in series.flag_bursts(hourly).select(*series.BURST_COLUMNS).collect()),
+                sorted(tuple(r) for r in profile.component_level_profile(
+                    parse.kept_lines(df, levels=None, columns=["level", "component"])).collect()))
+
+    assert run(lines) == run(lines.repartition(7)) == run(lines.orderBy(F.rand(5)).repartition(3))
