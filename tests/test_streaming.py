@@ -89,3 +89,27 @@ def test_stream_windows_ignore_session_zone(spark, small_dir):
                                    levels=("E", "F", "A"), require_device=True)
     want = timed.groupBy("device_id", jobs.parse.C.truncate_minutes("line_time", 10).alias("w")).count()
     assert got == sorted(tuple(r) for r in want.collect())
+
+
+def test_labeling_modes_agree(spark, small_dir):
+    from logkiln.plans.classifier import latest_model
+
+    model = latest_model(spark, small_dir)
+    work = tempfile.mkdtemp(prefix="run-label-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(os.path.join(landing, "in"))
+    lines = inputs.log_lines(spark, small_dir)
+    src = os.path.join(landing, "in")
+    _land(spark, lines, landing, 1, F.col("line_no") <= 200)
+    for mode in ("state", "merge"):
+        S.labeling_stream(S.read_line_stream(spark, src), model, os.path.join(work, mode), dedupe=mode, buckets=4)
+    # a retried upload: verbatim copies of lines that were already delivered
+    _land(spark, lines, landing, 2, F.col("line_no") <= 100)
+    for mode in ("state", "merge"):
+        S.labeling_stream(S.read_line_stream(spark, src), model, os.path.join(work, mode), dedupe=mode, buckets=4)
+    got = {}
+    for mode in ("state", "merge"):
+        rows = read_batches(spark, os.path.join(work, mode, "labels")).drop("batch", "file_bucket").collect()
+        got[mode] = sorted(tuple(r) for r in rows)
+        assert len(got[mode]) == len({(r[0], r[1]) for r in got[mode]})
+    assert got["state"] == got["merge"]
