@@ -69,3 +69,35 @@ def test_burst_forest_laws(spark, small_dir):
     ones = sum(r.anomaly for r in rows) / len(rows)
     assert hits >= max(ones, 1 - ones) - 0.02
     assert len({(r.hour, r.level) for r in rows}) == len(rows)
+
+
+def test_pipeline_numbers_match_pair_operators(spark, small_dir):
+    import math
+
+    from pyspark.ml.feature import SQLTransformer
+
+    from logkiln.functions import columns as C
+    from logkiln.operators import parse
+
+    kept = parse.kept_lines(classifier.inputs.log_lines(spark, small_dir), columns=["component", "content"])
+    first = levels.feature_stages(["x"])[0]
+    with_pairs = first.transform(kept)
+    numbers = SQLTransformer(statement=f"SELECT *, {levels._numbers_sql()} FROM __THIS__").transform(with_pairs)
+    rows = numbers.select("_numbers", C.numeric_pairs_map("content").alias("direct")).collect()
+
+    def norm(m):
+        return {k: ("nan" if v is not None and math.isnan(v) else v) for k, v in (m or {}).items()}
+
+    assert all(norm(r._numbers) == norm(r.direct) for r in rows)
+    assert any(r.direct for r in rows)
+
+
+def test_one_hot_components(spark, small_dir, metrics):
+    table = classifier.training_table(spark, small_dir)
+    model = classifier.fit_level_model(table.where(F.col("side") == "train"), component_encoding="onehot")
+    made_up = spark.createDataFrame([("NeverSeenTag", "level=3 battery low")], "component string, content string")
+    assert levels.score(model, made_up).first().predicted_level in ("V", "D", "I", "W", "E")
+    test = table.where(F.col("side") == "test")
+    pred = model.transform(test)
+    acc = pred.where(F.col("level") == F.col("predicted_level")).count() / pred.count()
+    assert acc > metrics[0].majority_rate
