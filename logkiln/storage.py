@@ -46,9 +46,13 @@ def job_dir(spark: SparkSession, job: str, key: str) -> str:
     """A stable folder for ``job`` run over the input identified by ``key``.
 
     Reruns over the same input land in the same folder, which is what makes
-    a rerun replace its output instead of adding to it.
+    a rerun replace its output instead of adding to it. The library version
+    is part of the key, so saved models and stream checkpoints written by
+    another version are never picked up.
     """
-    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
+    from logkiln import __version__
+
+    digest = hashlib.sha1(f"{key}|{__version__}".encode("utf-8")).hexdigest()[:16]
     return _join(work_root(spark), job, digest)
 
 
