@@ -330,3 +330,35 @@ def test_results_survive_repartitioning(spark, small_dir):
                     parse.kept_lines(df, levels=None, columns=["level", "component"])).collect()))
 
     assert run(lines) == run(lines.repartition(7)) == run(lines.orderBy(F.rand(5)).repartition(3))
+
+
+def test_length_quantiles_within_rank_error(spark, mid_dir):
+    import math
+
+    from logkiln.plans import inputs
+    from logkiln.plans import logs as log_plans
+
+    kept = parse.kept_lines(inputs.log_lines(spark, mid_dir), columns=["level", "content"])
+    lengths = {}
+    for r in kept.select("level", F.length("content").alias("n")).collect():
+        lengths.setdefault(r.level, []).append(r.n)
+    for row in log_plans.content_length_quantiles(spark, mid_dir).collect():
+        values = sorted(lengths[row.level])
+        n = len(values)
+        assert row.n == n
+        for q, got in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            assert got in values
+            exact = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert min(abs(r - exact) for r in ranks) <= 0.01 * n
+
+
+def test_train_test_split_laws(spark, mid_dir):
+    from logkiln.plans import evaluation as eval_plans
+    from logkiln.plans import inputs
+
+    a = {(r.file_id, r.line_no): r.side for r in eval_plans.train_test_split(spark, mid_dir).collect()}
+    b = {(r.file_id, r.line_no): r.side for r in eval_plans.train_test_split(spark, mid_dir).collect()}
+    kept = parse.kept_lines(inputs.log_lines(spark, mid_dir), columns=[]).count()
+    assert a == b and len(a) == kept
+    assert 0.18 <= sum(1 for s in a.values() if s == "test") / len(a) <= 0.22
