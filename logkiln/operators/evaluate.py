@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkiln.functions import patterns as P
@@ -104,8 +104,11 @@ def class_metrics(counts: DataFrame, classes: Sequence[str] = P.KEPT_LEVELS,
     zeros = spark.createDataFrame([(c, 0, 0, 0) for c in classes], "c string, tp long, fp long, fn long")
     per = (contrib.unionByName(zeros).groupBy("c")
            .agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn")))
-    total = counts.agg(F.sum(F.col("count").cast("long"))).scalar()
-    per = per.withColumn("tn", F.coalesce(total, F.lit(0)) - F.col("tp") - F.col("fp") - F.col("fn"))
+    # Every counted row adds to exactly one class's tp or fn, so the total is
+    # the sum of tp + fn over this per-class table (one row per class); the
+    # window spans only those few rows and the predictions are not re-read.
+    total = F.sum(F.col("tp") + F.col("fn")).over(Window.partitionBy())
+    per = per.withColumn("tn", total - F.col("tp") - F.col("fp") - F.col("fn"))
 
     def ratio(x, y):
         return F.coalesce(F.try_divide(x.cast("double"), y.cast("double")), F.lit(0.0))
