@@ -46,6 +46,9 @@ _DIGITS = r"[0-9](?:_?[0-9])*"
 NUMBER_PATTERN = (r"^[+-]?(?:(?:" + _DIGITS + r"(?:\.(?:" + _DIGITS + r")?)?|\." + _DIGITS
                   + r")(?:[eE][+-]?" + _DIGITS + r")?|(?i:inf|infinity|nan))$")
 
+# Stop words removed when no list is supplied: thirteen English function words.
+DEFAULT_STOP_WORDS = ("a", "an", "the", "and", "or", "but", "if", "to", "of", "in", "on", "for", "with")
+
 # The banner logcat writes when a buffer starts.
 BANNER_PREFIX = "--------- beginning of"
 

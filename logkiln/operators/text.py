@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions import columns as C
+from logkiln.functions import patterns as P
 
 LINE_KEY = ["file_id", "line_no"]
 
@@ -24,10 +25,12 @@ def with_tokens(df: DataFrame, content: str = "content", out: str = "tokens") ->
     return df.withColumn(out, C.alpha_tokens(content))
 
 
-def with_clean_tokens(df: DataFrame, stop_words: Sequence[str], content: str = "content",
+def with_clean_tokens(df: DataFrame, stop_words: Sequence[str] | None = None, content: str = "content",
                       out: str = "tokens") -> DataFrame:
-    """Alphabetic tokens without the given stop words (exact, case-sensitive)."""
-    return df.withColumn(out, C.without_words(C.alpha_tokens(content), list(stop_words)))
+    """Alphabetic tokens without the given stop words (exact, case-sensitive;
+    a short list of English function words when none is given)."""
+    words = P.DEFAULT_STOP_WORDS if stop_words is None else stop_words
+    return df.withColumn(out, C.without_words(C.alpha_tokens(content), list(words)))
 
 
 def remove_english_stop_words(df: DataFrame, tokens: str, out: str,

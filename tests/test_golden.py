@@ -362,3 +362,8 @@ def test_train_test_split_laws(spark, mid_dir):
     kept = parse.kept_lines(inputs.log_lines(spark, mid_dir), columns=[]).count()
     assert a == b and len(a) == kept
     assert 0.18 <= sum(1 for s in a.values() if s == "test") / len(a) <= 0.22
+
+
+def test_default_custom_stop_words(spark):
+    df = spark.createDataFrame([("The Screen is off, café lock2 held held and the end",)], "content string")
+    assert text.with_clean_tokens(df).first().tokens == ["The", "Screen", "is", "café", "held", "held", "end"]
