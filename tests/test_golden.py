@@ -367,3 +367,24 @@ def test_train_test_split_laws(spark, mid_dir):
 def test_default_custom_stop_words(spark):
     df = spark.createDataFrame([("The Screen is off, café lock2 held held and the end",)], "content string")
     assert text.with_clean_tokens(df).first().tokens == ["The", "Screen", "is", "café", "held", "held", "end"]
+
+
+def test_hashed_queries_brute_force(spark, small_dir):
+    from pyspark.ml.feature import HashingTF
+
+    from logkiln.plans import text as text_plans
+
+    tf = HashingTF(numFeatures=1000)
+    want = {}
+    for r in text_plans.custom_stopwords(spark, small_dir).collect():
+        counts = {}
+        for t in r.tokens:
+            counts[tf.indexOf(t)] = counts.get(tf.indexOf(t), 0) + 1
+        want[(r.file_id, r.line_no)] = counts
+    got = {}
+    for r in text_plans.hashed_tf(spark, small_dir).collect():
+        got.setdefault((r.file_id, r.line_no), {})[r.bucket] = r["count"]
+    assert got == {k: v for k, v in want.items() if v}
+    for r in text_plans.hashed_tf_dense(spark, small_dir).collect():
+        assert len(r.counts) == 1000
+        assert {i: int(c) for i, c in enumerate(r.counts) if c} == want[(r.file_id, r.line_no)]
