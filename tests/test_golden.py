@@ -388,3 +388,23 @@ def test_hashed_queries_brute_force(spark, small_dir):
     for r in text_plans.hashed_tf_dense(spark, small_dir).collect():
         assert len(r.counts) == 1000
         assert {i: int(c) for i, c in enumerate(r.counts) if c} == want[(r.file_id, r.line_no)]
+
+
+def test_chunked_ranks_with_many_ties(spark):
+    import random
+
+    rnd = random.Random(11)
+    names = [f"{p}{rnd.randrange(1000)}" for p in ("Ab", "Ab", "Ac", "B", "Ωx", "_z") for _ in range(40)]
+    counts = {}
+    for n in names:
+        counts[n] = rnd.choice([1, 1, 2, 3, 3, 7])
+    df = spark.createDataFrame(list(counts.items()), "component string, lines long")
+    ranked = series.series_positions(df.withColumn("_chunk", -F.col("lines")),
+                                     [F.desc("lines"), F.asc("component")], chunk="_chunk")
+    got = {r.component: r.pos for r in ranked.collect()}
+    by_utf8 = sorted(counts, key=lambda c: (-counts[c], c.encode("utf-8")))
+    assert got == {c: i for i, c in enumerate(by_utf8)}
+    alpha = series.series_positions(df.withColumn("_chunk", F.substring("component", 1, 2)), ["component"],
+                                    chunk="_chunk")
+    assert {r.component: r.pos for r in alpha.collect()} == {
+        c: i for i, c in enumerate(sorted(counts, key=lambda c: c.encode("utf-8")))}
