@@ -408,3 +408,56 @@ def test_chunked_ranks_with_many_ties(spark):
                                     chunk="_chunk")
     assert {r.component: r.pos for r in alpha.collect()} == {
         c: i for i, c in enumerate(sorted(counts, key=lambda c: c.encode("utf-8")))}
+
+
+def test_blocked_timelines_brute_force(spark):
+    import random
+
+    from logkiln.operators import timeline
+
+    rnd = random.Random(5)
+    base = dt.datetime(2024, 1, 1)
+    rows, recs = [], []
+    for f in (1, 2):
+        t = base
+        for n in range(1, 60):
+            t = t + dt.timedelta(seconds=rnd.randint(0, 5))
+            late = t - dt.timedelta(seconds=rnd.choice([0, 0, 0, 3, 30]))
+            rows.append((f, n, late))
+            pid, tid = (10, 11) if rnd.random() < 0.8 else (12, 13)
+            kind = rnd.random()
+            if kind < 0.2:
+                content, level = "java.lang.IllegalStateException: boom", "E"
+            elif kind < 0.7:
+                content, level = "at a.B.c(D.java:1)", "E"
+            else:
+                content, level = "plain message", "I"
+            sep = "\t" if content.startswith("at ") and rnd.random() < 0.9 else " "
+            value = f"01-01 00:00:00.000 {pid} {tid} {level} Tag:{sep}{content}"
+            recs.append((f, n, value, level, pid, tid, content))
+    timed = spark.createDataFrame(rows, "file_id long, line_no int, line_time timestamp_ntz")
+    got = {(r.file_id, r.line_no): r.lateness_ms for r in timeline.out_of_order_lines(timed, block_rows=3).collect()}
+    want = {}
+    for f in (1, 2):
+        ahead = None
+        for (ff, n, t) in [r for r in rows if r[0] == f]:
+            if ahead is not None and t < ahead:
+                want[(f, n)] = int((ahead - t).total_seconds() * 1000)
+            ahead = t if ahead is None else max(ahead, t)
+    assert got == want
+
+    df = spark.createDataFrame(recs, "file_id long, line_no int, value string, level string, pid int, tid int, content string")
+    got = {(r.file_id, r.line_no): r.frames for r in timeline.exception_traces(df, block_rows=2).collect()}
+    want = {}
+    for f in (1, 2):
+        lines = [r for r in recs if r[0] == f]
+        for i, (ff, n, value, level, pid, tid, content) in enumerate(lines):
+            if level == "E" and content.startswith("java.lang."):
+                k = 0
+                for (_, _, v2, _, p2, t2, c2) in lines[i + 1:]:
+                    if c2.startswith("at ") and v2.endswith("\t" + c2) and (p2, t2) == (pid, tid):
+                        k += 1
+                    else:
+                        break
+                want[(f, n)] = k
+    assert got == want
