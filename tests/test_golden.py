@@ -461,3 +461,33 @@ def test_blocked_timelines_brute_force(spark):
                         break
                 want[(f, n)] = k
     assert got == want
+
+
+def test_process_restarts_brute_force(spark):
+    import random
+
+    from logkiln.operators import timeline
+
+    rnd = random.Random(9)
+    base = dt.datetime(2024, 1, 1, 22)
+    rows = []
+    for dev in (1, 2):
+        for comp in ("A", "B"):
+            pid = 100
+            t = base
+            for n in range(40):
+                t = t + dt.timedelta(minutes=rnd.choice([1, 5, 50, 130]))
+                if rnd.random() < 0.25:
+                    pid += 1
+                rows.append((dev, comp, t, rnd.choice([7, 8]), len(rows) + 1, pid))
+    df = spark.createDataFrame(rows, "device_id long, component string, line_time timestamp_ntz, file_id long, "
+                                     "line_no int, pid int")
+    got = sorted(tuple(r) for r in timeline.process_restarts(df).collect())
+    want = []
+    for dev in (1, 2):
+        for comp in ("A", "B"):
+            seq = sorted((r for r in rows if r[0] == dev and r[1] == comp), key=lambda r: (r[2], r[3], r[4]))
+            for prev, cur in zip(seq, seq[1:]):
+                if prev[5] != cur[5]:
+                    want.append((dev, comp, cur[2], prev[5], cur[5], cur[3], cur[4]))
+    assert got == sorted(want)
