@@ -491,3 +491,29 @@ def test_process_restarts_brute_force(spark):
                 if prev[5] != cur[5]:
                     want.append((dev, comp, cur[2], prev[5], cur[5], cur[3], cur[4]))
     assert got == sorted(want)
+
+
+def test_logging_gaps_brute_force(spark):
+    import random
+
+    from logkiln.operators import timeline
+
+    rnd = random.Random(21)
+    rows = []
+    for dev in (1, 2):
+        t = dt.datetime(2024, 2, 28, 20)
+        for _ in range(80):
+            t = t + dt.timedelta(minutes=rnd.choice([1, 10, 29, 30, 31, 45, 200]), milliseconds=rnd.choice([0, 1]))
+            rows.append((dev, t))
+            if rnd.random() < 0.2:
+                rows.append((dev, t))
+    df = spark.createDataFrame(rows, "device_id long, line_time timestamp_ntz")
+    got = sorted((r.device_id, r.gap_start, r.gap_end, round(r.gap_minutes, 9))
+                 for r in timeline.logging_gaps(df, 30).collect())
+    want = []
+    for dev in (1, 2):
+        times = sorted({t for d, t in rows if d == dev})
+        for a, b in zip(times, times[1:]):
+            if (b - a) > dt.timedelta(minutes=30):
+                want.append((dev, a, b, round((b - a).total_seconds() / 60, 9)))
+    assert got == sorted(want)
