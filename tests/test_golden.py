@@ -517,3 +517,30 @@ def test_logging_gaps_brute_force(spark):
             if (b - a) > dt.timedelta(minutes=30):
                 want.append((dev, a, b, round((b - a).total_seconds() / 60, 9)))
     assert got == sorted(want)
+
+
+def test_burst_episodes_brute_force(spark):
+    import random
+
+    rnd = random.Random(4)
+    base = dt.datetime(2023, 12, 31, 18)
+    rows = []
+    for lv in ("E", "W"):
+        for h in range(60):
+            if rnd.random() < 0.8:
+                rows.append((base + dt.timedelta(hours=h), lv, rnd.randint(1, 9), int(rnd.random() < 0.45)))
+    flags = spark.createDataFrame(rows, "hour timestamp_ntz, level string, count long, anomaly int")
+    got = sorted(tuple(r) for r in series.burst_episodes(flags).select(
+        "level", "start_hour", "end_hour", "hours", "lines").collect())
+    want = []
+    for lv in ("E", "W"):
+        hits = sorted((h, c) for h, level, c, a in rows if level == lv and a == 1)
+        run = []
+        for h, c in hits:
+            if run and h - run[-1][0] != dt.timedelta(hours=1):
+                want.append((lv, run[0][0], run[-1][0], len(run), sum(x for _, x in run)))
+                run = []
+            run.append((h, c))
+        if run:
+            want.append((lv, run[0][0], run[-1][0], len(run), sum(x for _, x in run)))
+    assert got == sorted(want)
