@@ -544,3 +544,14 @@ def test_burst_episodes_brute_force(spark):
         if run:
             want.append((lv, run[0][0], run[-1][0], len(run), sum(x for _, x in run)))
     assert got == sorted(want)
+
+
+def test_line_ref_round_trip_and_order(spark):
+    from logkiln.operators.timeline import line_of, line_ref
+
+    pairs_in = [(0, 1), (1, 0), (3000000000007, 2147483647), (9223372036854775807, -2147483648), (5, -1), (5, 7)]
+    df = spark.createDataFrame(pairs_in, "file_id long, line_no int").withColumn("ref", line_ref())
+    f, n = line_of("ref")
+    back = df.select("file_id", "line_no", f.alias("f"), n.alias("n"), "ref").collect()
+    assert all((r.file_id, r.line_no) == (r.f, r.n) for r in back)
+    assert [(r.file_id, r.line_no) for r in sorted(back, key=lambda r: r.ref)] == sorted(pairs_in)
