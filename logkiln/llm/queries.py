@@ -4,8 +4,10 @@ session and the folder and returns one summary row per document, page or vector.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logkiln.llm.near_duplicates import near_duplicates
+from logkiln.llm.repeated_text import without_repeats
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -15,3 +17,12 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of ``documents`` and the one document kept of each."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each text of ``documents`` once every passage of 400 bytes
+    or more that repeats anywhere is cut out."""
+    cut = without_repeats(_table(spark, tables_dir, "documents"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept_bytes")).alias("n_removed"),
+                      F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
