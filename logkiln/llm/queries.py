@@ -3,11 +3,15 @@ session and the folder and returns one summary row per document, page or vector.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logkiln.llm.language import fit_languages, identify_languages
 from logkiln.llm.near_duplicates import near_duplicates
 from logkiln.llm.repeated_text import without_repeats
+from logkiln.llm.sharding import assign_shards
+from logkiln.llm.toxicity import fit_toxicity, toxicity
+from logkiln.llm.url_rules import judge_urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +30,41 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept_bytes")).alias("n_removed"),
                       F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept out of training: a quarter, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every text of ``documents``, learnt from ``labels``."""
+    docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    scored = toxicity(docs, fit_toxicity(docs, labels.where(~_held_out())))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every text of ``documents``, learnt from the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    found = identify_languages(docs, fit_languages(docs.where(~_held_out())))
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
+    """A shuffled, equal deal of ``documents`` into shards."""
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"))
+    return assign_shards(docs, ["doc_id", "text_crc32", "size"], shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+#: Sites by language: allowed and blocked parts of the crawl.
+PAGE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each url of ``pages`` may be used, and the rule that says so."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, PAGE_RULES).select("page_id", "host", "path", "rule", "verdict")
