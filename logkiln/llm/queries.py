@@ -3,11 +3,18 @@ session and the folder and returns one summary row per document, page or vector.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logkiln.llm.contamination import contamination, is_contaminated
+from logkiln.llm.embeddings import similar_vectors
 from logkiln.llm.language import fit_languages, identify_languages
+from logkiln.llm.licenses import license_notices
 from logkiln.llm.near_duplicates import near_duplicates
+from logkiln.llm.packing import pack_documents
 from logkiln.llm.repeated_text import without_repeats
 from logkiln.llm.sharding import assign_shards
 from logkiln.llm.toxicity import fit_toxicity, toxicity
@@ -68,3 +75,44 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each url of ``pages`` may be used, and the rule that says so."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url")
     return judge_urls(pages, PAGE_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in ``documents``: the three base phrases by place, and all labels."""
+    base = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    found = license_notices(_table(spark, tables_dir, "documents"))
+    places = F.filter("notices", lambda x: x["phrase"].isin(*base))
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda x: x["label"]))), ",")
+
+    return found.withColumn("base", places).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.get("base.start", F.lit(0)).cast("long").alias("first_word"),
+        F.get("base.start", F.size("base") - 1).cast("long").alias("last_word"), labels(F.col("base")).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"), "score")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """``documents`` in sequences of 2048 tokens. The tokenizer's folder defaults
+    to the environment variable TOKENIZER_DIR."""
+    pieces = pack_documents(_table(spark, tables_dir, "documents"), word_tokenizer(tokenizer_dir))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def word_tokenizer(tokenizer_dir: str | None = None) -> str:
+    """The content of the word-level tokenizer's file."""
+    return (Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text(encoding="utf-8")
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of ``embeddings`` with a cosine of at least 0.9."""
+    return similar_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each text of ``documents`` lies in passages of ``benchmark``."""
+    docs, items = (_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    return contamination(docs.select("doc_id", "text"), items).select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
