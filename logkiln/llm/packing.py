@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from logkiln.llm.blocks import byte_view, row_blocks, stored
 
 #: Rounds of the linear program, and how far a round raises neglected lengths.
-PRICING_ROUNDS, RATE = 200, 0.5
+PRICING_ROUNDS, RATE = 200, 0.1
 #: Tokenized words that a worker remembers.
 REMEMBERED = 700_000
 BLOCK_BYTES = 1 << 20
@@ -60,7 +60,7 @@ def plan_sequences(stock: np.ndarray) -> list[tuple[np.ndarray, int]]:
     take exactly ``stock[n]`` pieces of each length n."""
     left, capacity = stock.copy(), len(stock) - 1
     lengths, plan = np.arange(capacity + 1), []
-    weights = np.ones(capacity + 1)
+    weights = 1 + 0.5 * lengths / capacity  # long pieces first, while short ones can fill their gaps
     for _ in range(PRICING_ROUNDS):
         if not left.any():
             break

@@ -17,7 +17,7 @@ from logkiln.llm.near_duplicates import near_duplicates
 from logkiln.llm.packing import pack_documents
 from logkiln.llm.repeated_text import without_repeats
 from logkiln.llm.sharding import assign_shards
-from logkiln.llm.toxicity import fit_toxicity, toxicity
+from logkiln.llm.toxicity import TOXIC, fit_toxicity, toxicity
 from logkiln.llm.url_rules import judge_urls
 
 
@@ -48,7 +48,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every text of ``documents``, learnt from ``labels``."""
     docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
     scored = toxicity(docs, fit_toxicity(docs, labels.where(~_held_out())))
-    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", _held_out().alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,6 +174,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stay whole. Repeated ids and null ids are fine: a row's result depends on its
     text alone. ``length`` must be at least 64.
     """
+    docs = docs.drop("kept_bytes", "removed_spans")
     own = (F.coalesce(F.col(id_col).cast("long"), F.lit(-1)), F.xxhash64(F.col(text_col)))
     texts = docs.select(own[0].alias("d"), own[1].alias("t"), F.encode(text_col, "UTF-8").alias("body"))
 

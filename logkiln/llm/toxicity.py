@@ -9,18 +9,21 @@ in training as in scoring, so an insult in a long text isn't averaged away.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from logkiln.llm.near_duplicates import shingle_sets
 
 #: Labelled texts that training reads at most (about; the model needs no more).
 SAMPLE = 10_000
+#: Score from which a text is called toxic.
+TOXIC = 0.3
 BUCKETS, DIM, PASSAGE = 1 << 16, 8, 4
 #: Sampled texts in which an n-gram must occur to get a vector.
 LEAST_TEXTS = 10
@@ -168,15 +171,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     return train(rows["text"].to_pylist(), rows["label"].to_numpy().astype(float))
 
 
-def toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, score`` of every row: 0 to 1, higher is likelier toxic. Null and
-    wordless texts get the score of a text without evidence."""
+def toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """``docs`` with a ``toxicity`` between 0 and 1; higher is likelier toxic. Null
+    and wordless texts get the score of a text without evidence."""
     spread = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = spread.value.scores(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
+    @F.pandas_udf(DoubleType())
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(spread.value.scores(texts.tolist()))
 
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.encode(text_col, "UTF-8").alias("text"))
-            .mapInArrow(score_all, "doc_id long, score double"))
+    return docs.withColumn("toxicity", score(F.encode(text_col, "UTF-8")))
