@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm.blocks import stored
-from logkiln.llm.words import word_count, words
+from logkiln.llm.words import words
 
 WINDOW, SHINGLE = 13, 3
 
@@ -45,9 +45,18 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     shingles = stored(shingles, "item-shingles")
 
     wanted = stored(shingles.select("g").distinct(), "wanted-shingles")
-    tokens = docs.select(*(c.alias(n) for n, c in own.items()), words(F.col(text_col)).alias("w"))
-    every = F.concat(*(F.transform(_shingles(F.col("w"), k), lambda g, i: F.struct(i.alias("pos"), g.alias("g"))) for k in sizes or [SHINGLE]))
-    hits = stored(tokens.select("d", "t", F.explode(every).alias("s")).select("d", "t", "s.pos", "s.g").join(wanted, "g", "left_semi"), "shingle-hits")
+    tokens = docs.select(*(c.alias(n) for n, c in own.items()), words(F.col(text_col)).alias("w")).withColumn("n_words", F.size("w"))
+    wanted = wanted.withColumn("hit", F.lit(True))
+    runs = None
+    for k in sizes or [SHINGLE]:  # one pass unless there are items of one or two words
+        zipped = F.arrays_zip(*(F.slice("w", i + 1, F.greatest("n_words", F.lit(1))).alias(f"w{i}") for i in range(k)))
+        part = (tokens.select("d", "t", "n_words", F.posexplode(zipped).alias("pos", "s"))
+                .select("d", "t", "n_words", "pos", F.when(F.col(f"s.w{k - 1}").isNotNull(), F.xxhash64(F.lit(k), *(f"s.w{i}" for i in range(k)))).alias("g"))
+                .join(wanted, "g", "left").where("hit OR pos = 0"))
+        runs = part if runs is None else runs.unionByName(part)
+    runs = stored(runs, "shingle-hits")  # every text's first row also keeps its number of words
+    counts = runs.where("pos = 0").groupBy("d", "t").agg(F.max("n_words").cast("long").alias("n_words"))
+    hits = runs.where("hit").select("d", "t", "pos", "g")
 
     # the rarest shingle of each window, and where it lies in the item
     rarity = hits.groupBy("g").agg(F.count("*").alias("often"))
@@ -69,10 +78,9 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     per_doc = found.groupBy("d", "t").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_hit"),
                                           F.sort_array(F.collect_set("item.id")).alias("item_ids"))
     rows = docs.drop("n_words", "n_hit", "item_ids")
-    return (rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), *(c.alias(n) for n, c in own.items()),
-                        word_count(F.col(text_col)).alias("n_words"))
-            .join(per_doc.hint("shuffle_hash"), ["d", "t"], "left")
-            .select("row.*", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    return (rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), *(c.alias(n) for n, c in own.items()))
+            .join(counts.join(per_doc, ["d", "t"], "left").hint("shuffle_hash"), ["d", "t"], "left")
+            .select("row.*", F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))
 
 

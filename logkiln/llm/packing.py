@@ -128,18 +128,12 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        whole = Tokenizer.from_str(tokenizer)
-        self.encode, self.direct, self.known = whole.encode_batch, whole.model.tokenize, {}
+        self.encode, self.known = Tokenizer.from_str(tokenizer).encode_batch, {}
 
     def learn(self, words: set[bytes]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        fresh = []
-        for word in words - self.known.keys():
-            if word.isalpha():  # ASCII letters alone need no splitting
-                self.known[word] = np.array([t.id for t in self.direct(word.lower().decode())], np.uint32).tobytes()
-            else:
-                fresh.append(word.decode())
+        fresh = [w.decode() for w in words - self.known.keys()]
         groups = [fresh[i:i + 500] for i in range(0, len(fresh), 500)]
         for group, found in zip(groups, self.encode([" ".join(g) for g in groups], add_special_tokens=False)):
             begins = np.cumsum([0, *(len(w) + 1 for w in group)])
@@ -189,13 +183,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize texts, cut those longer than ``capacity`` and pack all pieces.
 
-    ``tokenizer`` is the content of a tokenizer file that drops white space, folds
-    case, and takes a run of ASCII letters as one word. Each document gets ``end_id`` at its end; a null or empty text
+    ``tokenizer`` is the content of a tokenizer file that splits at white space
+    and keeps none. Each document gets ``end_id`` at its end; a null or empty text
     is that id alone. Returns one row per piece: ``doc_id, piece, start, length,
     ids`` (little-endian unsigned 32-bit), ``sequence_id`` and ``offset``. Repeated
     and null ids are packed like others.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.encode(text_col, "UTF-8").alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     pieces = stored(texts.mapInArrow(_tokenize(tokenizer, end_id, capacity),
                                      "doc_id long, piece int, length long, ids binary, task int, rank long"), "pieces")
     counts = stored(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), "piece-counts")

@@ -4,13 +4,13 @@ A byte goes when some string of ``length`` bytes that covers it also starts
 elsewhere. Comparing all suffixes of a corpus would move every text many times,
 so the work is narrowed first, without losing a match:
 
-1. Each starting position belongs to the smallest hashed 32-byte gram inside its
+1. Each starting position belongs to the smallest hashed 128-byte gram inside its
    string. Equal strings own equal grams, so only *segments* (neighbouring starts
    with one gram) whose gram occurs again can match.
 2. Segments that are equal as a whole repeat in full; they are counted, not compared.
 3. The rest, mostly the edges of shared passages, meet in shards by gram. A shard
-   sorts its suffixes by Larsson-Sadakane refinement and finds common prefixes
-   with Kasai's walk.
+   groups its suffixes by Larsson-Sadakane refinement and confirms their common
+   prefixes with Kasai's walk.
 4. A gram with more segments than fit one shard is dealt over several. Each part
    emits the sorted hashes of its strings, and parts are merged by binary search.
 """
@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 
 from logkiln.llm.blocks import BASE, INVERSE, byte_view, mixed, powers, row_blocks, stored
 
-GRAM = 32
+GRAM = 128
 BLOCK_BYTES = 1 << 18
 SHARD_BYTES = 1_500_000
 #: Different segments of one gram that a shard takes.
@@ -68,46 +68,51 @@ def segments(flat: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tup
             yield i + r, a - int(at[r]), b - int(at[r]), int(gram[o]), xxhash.xxh3_64_intdigest(whole[a:b + length], o - a)
 
 
-def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in the order of their suffixes' first ``depth`` bytes or more
-    (ties by position), and the eight bytes at each position as a number."""
-    n = len(text)
-    eight = np.zeros(n + 8, np.uint64)
-    eight[:n] = text
-    for shift in (1, 2, 4):
-        eight[:-shift] = (eight[:-shift] << np.uint64(8 * shift)) | eight[shift:]
-    eight = eight[:n]
-    key, slots = eight, np.arange(n)
-    order, rank, reach = np.zeros(n, np.int64), np.zeros(n + 1, np.uint64), 8
-    items = np.arange(n)
+def suffix_order(text: np.ndarray, length: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``starts`` (flags) whose ``length`` bytes seem to occur again, sorted so that
+    equal strings are neighbours in the order of their position, and the number of
+    each one's group. Suffixes are first ranked by a hash of an eighth of the
+    length; each further round doubles the depth of the groups still open."""
+    unit = -(-length // 8)
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((text + np.uint64(1)) * powers(BASE, len(text)), dtype=np.uint64)))
+    key = mixed((total[unit:] - total[:-unit]) * powers(INVERSE, len(text) - unit + 1))
+    items, rank, reach, begun = np.arange(len(key)), np.zeros(len(text) + 1, np.uint64), unit, 0
     while True:
         by = np.argsort(key)
         items, key = items[by], key[by]
-        order[slots] = items
         again = np.concatenate(([False], key[1:] == key[:-1]))
-        rank[items] = np.maximum.accumulate(np.where(again, 0, slots + 1)).astype(np.uint64)
+        group = begun + np.cumsum(~again)
+        rank[items] = group
+        begun += len(items)
         open_ = again | np.concatenate((again[1:], [False]))
-        slots, items = slots[open_], items[open_]
-        if not len(slots) or reach >= depth:
-            break
-        key = (rank[items] << np.uint64(32)) | rank[np.minimum(items + reach, n)]
-        reach *= 2
-    if len(slots):
-        order[slots] = items[np.argsort((rank[items] << np.uint64(32)) | items.astype(np.uint64))]
-    return order, eight
+        items, group = items[open_], group[open_]
+        if reach == length:
+            by = np.lexsort((items, group))
+            return items[by], group[by]
+        shift = min(reach, length - reach)
+        reach += shift
+        fits = items + shift < len(rank)
+        if reach == length:
+            fits &= starts[items]
+        items = items[fits]
+        key = (rank[items] << np.uint64(32)) | rank[items + shift]
 
 
 def repeated_starts(text: np.ndarray, begins: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
     """For segments of a shard's text, given by begin and number of starts: the
     class of each start, shared by equal strings of ``length`` bytes; classes of
-    a single start are -1."""
-    order, eight = suffix_order(text, length)
-    valid = np.zeros(len(text) + 1, np.int64)
-    np.add.at(valid, begins, 1)
-    np.add.at(valid, begins + counts, -1)
-    order = order[np.cumsum(valid)[order] > 0]
+    a single start are -1. Kasai's walk confirms every class byte for byte."""
+    edges = np.zeros(len(text) + 1, np.int64)
+    np.add.at(edges, begins, 1)
+    np.add.at(edges, begins + counts, -1)
+    order, group = suffix_order(text, length, np.cumsum(edges) > 0)
     before = np.full(len(text) + 1, -1)
-    before[order[1:]] = order[:-1]
+    same = group[1:] == group[:-1]
+    before[order[1:][same]] = order[:-1][same]
+    eight = np.zeros(len(text) + 8, np.uint64)
+    eight[:-8] = text
+    for shift in (1, 2, 4):
+        eight[:-shift] = (eight[:-shift] << np.uint64(8 * shift)) | eight[shift:]
     long = np.zeros(len(text) + 1, bool)
     by = np.argsort(-counts)
     begins, counts = begins[by], counts[by]
@@ -116,8 +121,9 @@ def repeated_starts(text: np.ndarray, begins: np.ndarray, counts: np.ndarray, le
         n = int(np.searchsorted(-counts, -t, "left"))
         here = begins[:n] + t
         there = before[here]
+        # the prefix shared with the string before is one byte shorter than a step ago
         known[:n] = np.where(there == last[:n] + 1, np.maximum(known[:n] - 1, 0), 0)
-        last[:n] = there
+        last[:n] = np.where(there >= 0, there, -5)
         todo = np.flatnonzero(there >= 0)
         while len(todo):
             reach = np.minimum(known[todo], length - 8)
@@ -127,10 +133,8 @@ def repeated_starts(text: np.ndarray, begins: np.ndarray, counts: np.ndarray, le
             todo = todo[reach < length]
         long[here] = (known[:n] >= length) & (there >= 0)
     joined = long[order]
-    group = np.cumsum(~joined)
-    single = ~joined & ~np.concatenate((joined[1:], [False]))
     out = np.full(len(text), -1)
-    out[order] = np.where(single, -1, group)
+    out[order] = np.where(joined | np.concatenate((joined[1:], [False]))[:len(joined)], np.cumsum(~joined), -1)
     return out
 
 
@@ -172,11 +176,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Both copies of a passage go, also within one text, and overlaps count.
     Matches never cross texts. A null text is empty; texts under ``length`` bytes
     stay whole. Repeated ids and null ids are fine: a row's result depends on its
-    text alone. ``length`` must be at least 64.
+    text alone. ``length`` must be at least 256.
     """
     docs = docs.drop("kept_bytes", "removed_spans")
     own = (F.coalesce(F.col(id_col).cast("long"), F.lit(-1)), F.xxhash64(F.col(text_col)))
-    texts = docs.select(own[0].alias("d"), own[1].alias("t"), F.encode(text_col, "UTF-8").alias("body"))
+    texts = docs.select(own[0].alias("d"), own[1].alias("t"), F.col(text_col).cast("binary").alias("body"))
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,7 +219,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .groupBy("d", "t").agg(F.collect_set(F.struct("first", "last")).alias("found")))
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), own[0].alias("d"), own[1].alias("t"),
-                       F.coalesce(F.encode(text_col, "UTF-8"), F.lit(b"")).alias("body"))
+                       F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("body"))
     joined = rows.join(spans.hint("shuffle_hash"), ["d", "t"], "left")
     cut_text = joined.withColumn("cut", _cut_udf(F.when(F.col("found").isNotNull(), F.col("body")), "found"))
     return cut_text.select("row.*", F.coalesce("cut.kept", "body").alias("kept_bytes"),

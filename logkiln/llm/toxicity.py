@@ -166,7 +166,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
              .groupBy(F.col(id_col).alias("id")).agg((F.max(label_col) > 0).cast("int").alias("label")))
     total = known.count()
     chosen = known.where(F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(max(total, 1))) < sample)
-    texts = docs.select(F.col(id_col).alias("id"), F.encode(text_col, "UTF-8").alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     rows = texts.join(F.broadcast(chosen), "id").select("id", "text", "label").toArrow().sort_by("id")
     return train(rows["text"].to_pylist(), rows["label"].to_numpy().astype(float))
 
@@ -180,4 +180,4 @@ def toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> D
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(spread.value.scores(texts.tolist()))
 
-    return docs.withColumn("toxicity", score(F.encode(text_col, "UTF-8")))
+    return docs.withColumn("toxicity", score(F.col(text_col).cast("binary")))

@@ -9,14 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # in text that isn't folded yet
 
 
 def words(text: Column) -> Column:
     """The words in order; a null has none."""
     folded = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     return F.array_remove(F.split(folded, _GAP), "")
-
-
-def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
