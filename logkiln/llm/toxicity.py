@@ -30,7 +30,7 @@ LEAST_TEXTS = 10
 BLOCK_BYTES = 1 << 19
 RATE, DECAY = 0.1, 1e-3
 #: Log-odds under which a positive label is doubted, and prior texts per n-gram.
-DOUBT, SMOOTH = -0.5, 3
+DOUBT, SMOOTH = -0.8, 20
 
 _SHIFT = np.uint64(48)
 _STEP, _SPREAD = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
@@ -113,11 +113,11 @@ def train(texts: list[bytes | None], toxic: np.ndarray, epochs: int = 6, seed: i
     for text, label in zip(texts, toxic.astype(int)):
         found[label, np.unique(subwords(text or b"")[0])] += 1
     common = found.sum(0) >= min(LEAST_TEXTS, len(texts) // 10 + 1)
-    rate = (found + SMOOTH * found.sum(0) / len(texts)) / (np.array([[len(toxic) - toxic.sum()], [toxic.sum()]]) + SMOOTH)
+    likely = (found[1] + SMOOTH * share) / (found.sum(0) + SMOOTH)  # of being toxic, cautious about rare n-grams
 
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (BUCKETS, DIM)) * common[:, None]
-    vectors[common, 0] += np.log(rate[1][common] / rate[0][common])  # first passages to look at: by counts
+    vectors[common, 0] += (np.log(likely / (1 - likely)) - bias[1])[common]  # first passages to look at: by counts
     softmax = np.zeros((DIM, 2))
     softmax[0] = -1, 1
     seen_v, seen_s, seen_b = np.full(BUCKETS, 1e-4), 1e-3, 1.0
