@@ -156,7 +156,7 @@ def level_summary(records: DataFrame) -> DataFrame:
     d = "decimal(38,0)"
     return records.groupBy("level").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(n.cast(d)).alias("len_sum"),
-        F.sum((n * n).cast(d)).alias("len_sumsq"), F.min(n).alias("min_length"), F.max(n).alias("max_length"))
+        F.sum(n.cast("decimal(18,0)") * n).alias("len_sumsq"), F.min(n).alias("min_length"), F.max(n).alias("max_length"))
 
 
 def summary_reports(summary: DataFrame, levels: Sequence[str] = P.KEPT_LEVELS) -> dict[str, DataFrame]:

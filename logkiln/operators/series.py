@@ -111,7 +111,7 @@ def rolling_features(series: DataFrame, order: Sequence[str] = ("hour", "level")
         F.stddev_samp(v).over(frame).alias("rolling_stddev"),
         F.count(v).over(frame).alias("_frame_n"),
         F.sum(v).over(frame).alias("_frame_sum"),
-        F.sum(v * v).over(frame).alias("_frame_sumsq"),
+        F.sum(v.cast("decimal(19,0)") * v.cast("decimal(19,0)")).over(frame).alias("_frame_sumsq"),
     ]
     out = spread.select("*", *cols).where(~F.col("_copy"))
     return out.drop("_block", "_copy")
