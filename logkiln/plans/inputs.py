@@ -22,17 +22,8 @@ def scoring_input(spark: SparkSession, tables_dir: str) -> DataFrame:
                       ["entry_id", "logged_at", "pid", "tid", "tag", "message"])
 
 
-MAX_STOP_WORDS = 100_000
-
-
 def stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
-    """The custom stop-word list, read once and inlined into expressions.
-
-    The list is a fixed vocabulary (tens of words), not data that grows with
-    the logs; a list beyond ``MAX_STOP_WORDS`` is refused rather than
-    shipped into every task.
-    """
-    rows = read_table(spark, tables_dir, "log_stopwords", ["word"]).limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"log_stopwords holds more than {MAX_STOP_WORDS} words")
-    return sorted({r.word for r in rows if r.word is not None})
+    """The custom stop-word list, read once and inlined into expressions. It is a
+    fixed vocabulary (tens of words), not data that grows with the logs."""
+    rows = read_table(spark, tables_dir, "log_stopwords", ["word"]).where("word IS NOT NULL").distinct().collect()
+    return sorted(r.word for r in rows)

@@ -65,46 +65,41 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def ingest_next_files(spark: SparkSession, lines: DataFrame, files: DataFrame, out: str,
-                      max_files: int) -> int:
-    """One incremental run: ingest the next ``max_files`` delivered files (in
-    upload order) that no earlier run completed. Returns the number taken.
-
-    Each run writes to a new folder and only then appends its files to the
-    progress log, so a run stopped before that is simply redone (its partial
-    folder is never read) and the table is assembled from completed runs.
+def ingest_pending_files(spark: SparkSession, lines: DataFrame, files: DataFrame, out: str) -> int:
+    """One incremental run: ingest all delivered files that no earlier run
+    completed, in one pass over ``lines``. Returns the number of files taken.
+
+    Each run writes to a new folder and only then appends its files, with the
+    folder of their table, to the progress log, so a run stopped before that is
+    simply redone (its partial folder is never read) and the table is
+    assembled from completed runs.
     """
     progress = _read_or_none(spark, f"{out}/progress")
-    pending = files.select("file_id", "uploaded_at")
+    pending = files.select("file_id").distinct()
     if progress is not None:
         pending = pending.join(progress.select("file_id"), "file_id", "left_anti")
-    batch = [r.file_id for r in pending.orderBy("uploaded_at", "file_id").limit(max_files).collect()]
-    if not batch:
-        return 0
-    run = uuid.uuid4().hex
-    chosen = spark.createDataFrame([(f,) for f in batch], "file_id long")
-    part = lines.join(chosen, "file_id", "left_semi")
-    write_ingest(typed_lines(part, files), f"{out}/runs/{run}")
-    spark.createDataFrame([(f, run) for f in batch], "file_id long, run string") \
-        .write.mode("append").parquet(f"{out}/progress")
-    return len(batch)
-
-
-def incremental_log_ingest(spark: SparkSession, tables_dir: str, max_files: int = 2) -> DataFrame:
-    """Bring the typed table up to date, a few files per run, and return it."""
+    run = f"{out}/runs/{uuid.uuid4().hex}"
+    pending = publish(pending, f"{run}/files")
+    taken = pending.count()
+    if taken:
+        write_ingest(typed_lines(lines.join(pending, "file_id", "left_semi"), files), run)
+        done = pending.withColumn("table", F.lit(latest_path(spark, f"{run}/table")))
+        done.write.mode("append").parquet(f"{out}/progress")
+    return taken
+
+
+def incremental_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the typed table up to date with all new files and return it."""
     out = job_dir(spark, "incremental_log_ingest", tables_dir)
-    lines, files = inputs.log_lines(spark, tables_dir), inputs.log_files(spark, tables_dir)
-    while ingest_next_files(spark, lines, files, out, max_files):
-        pass
+    ingest_pending_files(spark, inputs.log_lines(spark, tables_dir), inputs.log_files(spark, tables_dir), out)
     return read_incremental_table(spark, out)
 
 
 def read_incremental_table(spark: SparkSession, out: str) -> DataFrame:
     """The typed table assembled from completed incremental runs (one path
     per completed run reaches the driver)."""
-    runs = [r.run for r in spark.read.parquet(f"{out}/progress").select("run").distinct().collect()]
-    paths = [latest_path(spark, f"{out}/runs/{run}/table") for run in runs]
-    return spark.read.parquet(*paths).select(*TYPED_COLUMNS).distinct()
+    tables = [r.table for r in spark.read.parquet(f"{out}/progress").select("table").distinct().collect()]
+    return spark.read.parquet(*tables).select(*TYPED_COLUMNS)
 
 
 def run_burst_detection(spark: SparkSession, lines: DataFrame, files: DataFrame, out: str,

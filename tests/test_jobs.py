@@ -30,14 +30,14 @@ def test_ingest_rerun_replaces(spark, small_dir):
 def test_incremental_ingest_survives_a_stop(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-incr-")
     lines, files = inputs.log_lines(spark, small_dir), inputs.log_files(spark, small_dir)
-    assert jobs.ingest_next_files(spark, lines, files, out, 2) == 2
+    order = [r.file_id for r in files.orderBy("uploaded_at", "file_id").collect()]
+    early = files.where(files.file_id.isin(order[:2]))
+    assert jobs.ingest_pending_files(spark, lines, early, out) == 2
     # a run that wrote its output and stopped before recording progress
-    done = {r.file_id for r in spark.read.parquet(os.path.join(out, "progress")).collect()}
-    pending = [r.file_id for r in files.orderBy("uploaded_at", "file_id").collect() if r.file_id not in done][:2]
-    part = lines.where(lines.file_id.isin(pending))
+    part = lines.where(lines.file_id.isin(order[2:4]))
     jobs.write_ingest(jobs.typed_lines(part, files), os.path.join(out, "runs", "stopped"))
-    while jobs.ingest_next_files(spark, lines, files, out, 2):
-        pass
+    assert jobs.ingest_pending_files(spark, lines, files, out) == len(order) - 2
+    assert jobs.ingest_pending_files(spark, lines, files, out) == 0
     final = jobs.read_incremental_table(spark, out)
     batch = jobs.run_log_ingest(lines, files, tempfile.mkdtemp(prefix="run-full-"))
     assert _rows(final) == _rows(batch)

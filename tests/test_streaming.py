@@ -6,110 +6,121 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from logkiln.operators import parse
 from logkiln.plans import bursts, inputs, jobs
+from logkiln.plans.classifier import label_raw_logs, latest_model
 from logkiln.storage import committed_batches, read_batches
 from logkiln.streaming import logs as S
 
 
-def _land(spark, lines, landing, part, rows):
-    lines.where(rows).coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, f"part{part}"))
-    for f in os.listdir(os.path.join(landing, f"part{part}")):
-        if f.endswith(".parquet"):
-            shutil.copy(os.path.join(landing, f"part{part}", f), os.path.join(landing, "in", f"p{part}.parquet"))
-
-
-def test_ingest_and_counts_survive_restarts(spark, small_dir):
-    work = tempfile.mkdtemp(prefix="run-stream-")
-    landing = os.path.join(work, "landing")
-    os.makedirs(os.path.join(landing, "in"))
-    lines = inputs.log_lines(spark, small_dir)
-    files = inputs.log_files(spark, small_dir)
-    src = os.path.join(landing, "in")
-    order = [r.file_id for r in files.orderBy("uploaded_at", "file_id").collect()]
-    first = order[: len(order) // 2]
-    _land(spark, lines, landing, 1, F.col("file_id").isin(first))
-    S.ingest_stream(S.read_line_stream(spark, src), files, os.path.join(work, "ingest"))
-    S.ingest_stream(S.read_line_stream(spark, src), files, os.path.join(work, "merged"), dedupe="merge", buckets=4)
-    S.level_count_stream(S.read_line_stream(spark, src), files, os.path.join(work, "counts"), alerts=True)
-    _land(spark, lines, landing, 2, ~F.col("file_id").isin(first))
-    # a retried upload: verbatim copies of lines that were already delivered
-    _land(spark, lines, landing, 3, F.col("file_id").isin(first) & (F.col("line_no") % 5 == 0))
-    S.ingest_stream(S.read_line_stream(spark, src), files, os.path.join(work, "ingest"))
-    S.ingest_stream(S.read_line_stream(spark, src), files, os.path.join(work, "merged"), dedupe="merge", buckets=4)
-    S.level_count_stream(S.read_line_stream(spark, src), files, os.path.join(work, "counts"), alerts=True)
-
-    merged = read_batches(spark, os.path.join(work, "merged", "table")).drop("batch", "file_bucket")
-    table = read_batches(spark, os.path.join(work, "ingest", "table")).drop("batch", "file_bucket")
-    assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in table.collect())
-    batch = jobs.run_log_ingest(lines, files, os.path.join(work, "batch"))
-    assert table.count() == batch.count() == table.select("file_id", "line_no").distinct().count()
-    assert table.exceptAll(batch.select(*table.columns)).count() == 0
-
-    counts = S.latest_rows(spark, os.path.join(work, "counts", "counts"), ["hour", "level"])
-    expected = bursts.level_time_counts(spark, small_dir)
-    assert sorted(tuple(r) for r in counts.select("hour", "level", "count").collect()) == \
-        sorted(tuple(r) for r in expected.collect())
-
-    alerts = S.current_alerts(spark, os.path.join(work, "counts"))
-    want = bursts.burst_flags_per_level(spark, small_dir).where("anomaly = 1")
-    assert sorted(r.hour for r in alerts.collect()) == sorted(r.hour for r in want.collect())
-
-
-def test_update_log_with_snapshots(spark):
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+@pytest.fixture(scope="module")
+def pieces(spark, small_dir):
+    """``log_lines`` cut into four files in row order (so lines arrive up to
+    months late), and one more that repeats every fifth line."""
+    work = tempfile.mkdtemp(prefix="run-pieces-")
+    table = inputs.log_lines(spark, small_dir).toPandas()
+    size = -(-len(table) // 4)
+    parts = [table[i:i + size] for i in range(0, len(table), size)] + [table[::5]]
+    for i, part in enumerate(parts):
+        rows = spark.createDataFrame(part.astype(object).where(part.notna(), None), S.LINES_SCHEMA)
+        rows.coalesce(1).write.parquet(os.path.join(work, str(i)))
+    return [next(Path(work, str(i)).glob("*.parquet")) for i in range(len(parts))]
+
+
+def _arrivals(spark, pieces):
+    """A stream of the pieces, first two of them and then, after a stop, all."""
+    landing = tempfile.mkdtemp(prefix="run-landing-")
+    for group in (pieces[:2], pieces[2:]):
+        for piece in group:
+            shutil.copy(piece, landing)
+        yield S.read_line_stream(spark, landing)
+
+
+def test_ingest_survives_restarts(spark, small_dir, pieces):
+    lines, files = inputs.log_lines(spark, small_dir), inputs.log_files(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="run-ingest-")
+    for stream in _arrivals(spark, pieces):
+        S.ingest_stream(stream, files, root, buckets=4)
+    batch = jobs.run_log_ingest(lines, files, os.path.join(root, "batch"))
+    table = read_batches(spark, os.path.join(root, "table"))
+    assert sorted(map(repr, table.select(*batch.columns).collect())) == sorted(map(repr, batch.collect()))
+
+
+def test_hourly_counts_and_alerts_lose_no_late_line(spark, small_dir, pieces):
+    files, root = inputs.log_files(spark, small_dir), tempfile.mkdtemp(prefix="run-counts-")
+    for stream in _arrivals(spark, pieces):
+        S.level_count_stream(stream, files, root, alerts=True)
+    assert _rows(S.current_rows(spark, f"{root}/counts", S.HOURLY)) == _rows(bursts.level_time_counts(spark, small_dir))
+    want = bursts.burst_flags_per_level(spark, small_dir).where("anomaly = 1").select("hour", "level", "count")
+    assert _rows(S.current_alerts(spark, root).select("hour", "level", "count")) == _rows(want)
+
+
+def test_error_spikes_lose_no_late_line(spark, small_dir, pieces):
+    files, root = inputs.log_files(spark, small_dir), tempfile.mkdtemp(prefix="run-spikes-")
+    for stream in _arrivals(spark, pieces):
+        S.error_spike_stream(stream, files, root, threshold=5)
+    timed = parse.timed_lines(inputs.log_lines(spark, small_dir), files, levels=("E", "F", "A"), require_device=True)
+    want = timed.groupBy("device_id", parse.C.truncate_minutes("line_time", 10).alias("w")).count()
+    assert _rows(S.current_rows(spark, f"{root}/counts", S.ERRORS)) == _rows(want)
+    assert _rows(S.current_alerts(spark, root, S.ERRORS.schema)) == _rows(want.where("count >= 5"))
+
+
+def test_first_sightings_lose_no_late_line(spark, small_dir, pieces):
+    files, root = inputs.log_files(spark, small_dir), tempfile.mkdtemp(prefix="run-sightings-")
+    for stream in _arrivals(spark, pieces):
+        S.new_component_stream(stream, files, root)
+    want = {}
+    for r in parse.timed_lines(inputs.log_lines(spark, small_dir), files, None, ["component"]).collect():
+        first, n = want.get(r.component, ((r.line_time, r.file_id, r.line_no), 0))
+        want[r.component] = min(first, (r.line_time, r.file_id, r.line_no)), n + 1
+    got = S.current_rows(spark, f"{root}/components", S.SIGHTINGS).collect()
+    assert {r.component: (tuple(r["first"]), r.lines) for r in got} == want
+
+
+def test_partial_results_with_snapshots(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="run-log-"), "t")
+    tally = S.Tally(("k",), {"n": F.sum, "low": F.min}, "k int, n long, low int")
+    assert S.current_rows(spark, root, tally).count() == 0
     expected = {}
     for batch in range(7):
-        rows = [(k, batch * 10 + k) for k in range(batch % 3, 6, 2)]
-        for k, v in rows:
-            expected[k] = v
-        S.append_batch(spark.createDataFrame(rows, "k int, v int"), batch, root, ["k"], compact_every=2)
+        rows = [(k, batch + 1, 10 * k - batch) for k in range(batch % 3, 6, 2)]
+        for k, n, low in rows:
+            total, least = expected.get(k, (0, low))
+            expected[k] = total + n, min(least, low)
+        S.add_batch(spark.createDataFrame(rows, tally.schema), batch, root, tally, compact_every=2)
     assert [b for b, _ in committed_batches(spark, os.path.join(root, "snapshots"))] == [2, 4, 6]
-    got = {r.k: r.v for r in S.latest_rows(spark, root, ["k"]).collect()}
-    assert got == expected
-    # a replayed batch commits a newer attempt, which readers prefer
-    S.append_batch(spark.createDataFrame([(0, 999)], "k int, v int"), 6, root, ["k"], compact_every=2)
-    assert {r.k: r.v for r in S.latest_rows(spark, root, ["k"]).collect()}[0] == 999
+    assert {r.k: (r.n, r.low) for r in S.current_rows(spark, root, tally).collect()} == expected
+    # a replayed batch commits a newer attempt, which replaces the first one
+    S.add_batch(spark.createDataFrame(rows, tally.schema), 6, root, tally, compact_every=2)
+    assert {r.k: (r.n, r.low) for r in S.current_rows(spark, root, tally).collect()} == expected
 
 
-def test_stream_windows_ignore_session_zone(spark, small_dir):
-    root = tempfile.mkdtemp(prefix="run-zone-")
-    old = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+def test_windows_ignore_session_zone(spark, small_dir, pieces):
+    files = inputs.log_files(spark, small_dir)
+    old, got = spark.conf.get("spark.sql.session.timeZone"), []
     try:
-        source = S.read_line_stream(spark, small_dir, name_filter="log_lines.parquet")
-        S.error_spike_stream(source, inputs.log_files(spark, small_dir), root)
-        got = sorted(tuple(r) for r in S.latest_rows(spark, os.path.join(root, "counts"),
-                                                     ["device_id", "window_start"]).collect())
+        for zone in (old, "Asia/Kathmandu"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            root = tempfile.mkdtemp(prefix="run-zone-")
+            S.error_spike_stream(S.read_line_stream(spark, small_dir, name_filter="log_lines.parquet"), files, root)
+            got.append(_rows(S.current_rows(spark, f"{root}/counts", S.ERRORS)))
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
-    timed = jobs.parse.timed_lines(inputs.log_lines(spark, small_dir), inputs.log_files(spark, small_dir),
-                                   levels=("E", "F", "A"), require_device=True)
-    want = timed.groupBy("device_id", jobs.parse.C.truncate_minutes("line_time", 10).alias("w")).count()
-    assert got == sorted(tuple(r) for r in want.collect())
-
-
-def test_labeling_modes_agree(spark, small_dir):
-    from logkiln.plans.classifier import latest_model
-
-    model = latest_model(spark, small_dir)
-    work = tempfile.mkdtemp(prefix="run-label-")
-    landing = os.path.join(work, "landing")
-    os.makedirs(os.path.join(landing, "in"))
-    lines = inputs.log_lines(spark, small_dir)
-    src = os.path.join(landing, "in")
-    _land(spark, lines, landing, 1, F.col("line_no") <= 200)
-    for mode in ("state", "merge"):
-        S.labeling_stream(S.read_line_stream(spark, src), model, os.path.join(work, mode), dedupe=mode, buckets=4)
-    # a retried upload: verbatim copies of lines that were already delivered
-    _land(spark, lines, landing, 2, F.col("line_no") <= 100)
-    for mode in ("state", "merge"):
-        S.labeling_stream(S.read_line_stream(spark, src), model, os.path.join(work, mode), dedupe=mode, buckets=4)
-    got = {}
-    for mode in ("state", "merge"):
-        rows = read_batches(spark, os.path.join(work, mode, "labels")).drop("batch", "file_bucket").collect()
-        got[mode] = sorted(tuple(r) for r in rows)
-        assert len(got[mode]) == len({(r[0], r[1]) for r in got[mode]})
-    assert got["state"] == got["merge"]
+    assert got[0] and got[0] == got[1]
+
+
+def test_live_labels_equal_batch_labels(spark, small_dir, pieces):
+    model, root = latest_model(spark, small_dir), tempfile.mkdtemp(prefix="run-label-")
+    for stream in _arrivals(spark, pieces):
+        S.labeling_stream(stream, model, root, buckets=4)
+    want = label_raw_logs(spark, small_dir)
+    assert _rows(read_batches(spark, os.path.join(root, "labels")).select(*want.columns)) == _rows(want)
