@@ -1,19 +1,17 @@
 -- uses: anylevel
 WITH o AS (
   SELECT file_id, line_no, level, pid, tid, content,
-    starts_with(content, 'at ') AND ends_with(value, chr(9) || content) AS frame,
-    row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS rn
+    starts_with(content, 'at ') AND ends_with(value, chr(9) || content) AS frame
   FROM anylevel),
-e AS (
-  SELECT file_id, line_no, rn, pid, tid,
-    regexp_extract(content, '^((?:[A-Za-z_$][A-Za-z0-9_$]*\.)+[A-Za-z_$][A-Za-z0-9_$]*(?:Exception|Error)):', 1) AS exception_class,
-    regexp_extract(content, '^[^:]*: ?(.*)$', 1) AS message
-  FROM o WHERE level = 'E' AND NOT frame),
-b AS (
-  SELECT e.file_id, e.line_no, min(o.rn) AS stop_rn
-  FROM e JOIN o ON o.file_id = e.file_id AND o.rn > e.rn
-   AND NOT (o.frame AND o.pid IS NOT DISTINCT FROM e.pid AND o.tid IS NOT DISTINCT FROM e.tid)
-  WHERE e.exception_class <> '' GROUP BY ALL)
-SELECT e.file_id, e.line_no, e.exception_class, e.message,
-  CAST(coalesce(b.stop_rn, (SELECT max(rn) + 1 FROM o WHERE o.file_id = e.file_id)) - e.rn - 1 AS INTEGER) AS frames
-FROM e LEFT JOIN b USING (file_id, line_no) WHERE e.exception_class <> ''
+runs AS (
+  SELECT file_id, pid, tid, min(line_no) AS first_no, count(*) AS frames
+  FROM (SELECT file_id, pid, tid, line_no,
+          line_no - row_number() OVER (PARTITION BY file_id, pid, tid ORDER BY line_no) AS run
+        FROM o WHERE frame)
+  GROUP BY file_id, pid, tid, run)
+SELECT o.file_id, o.line_no,
+  regexp_extract(content, '^((?:[A-Za-z_$][A-Za-z0-9_$]*\.)+[A-Za-z_$][A-Za-z0-9_$]*(?:Exception|Error)):', 1) AS exception_class,
+  regexp_extract(content, '^[^:]*: ?(.*)$', 1) AS message,
+  CAST(coalesce(runs.frames, 0) AS INTEGER) AS frames
+FROM o LEFT JOIN runs ON runs.file_id = o.file_id AND runs.pid = o.pid AND runs.tid = o.tid AND runs.first_no = o.line_no + 1
+WHERE o.level = 'E' AND exception_class <> ''

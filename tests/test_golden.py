@@ -463,6 +463,22 @@ def test_blocked_timelines_brute_force(spark):
     assert got == want
 
 
+def test_unparsed_lines_end_a_trace(spark):
+    """Made-up lines: what stands between an exception and its frames."""
+    from logkiln.operators import parse, timeline
+
+    head = "01-02 00:00:00.000    10    11 E Tag: java.io.IOException: closed"
+    frame = "01-02 00:00:00.000    10    11 E Tag: \tat a.B.c(D.java:1)"
+    files = {1: [head, frame, frame, None, frame], 2: [head, "--------- beginning of main", frame],
+             3: [head, frame, "01-02 00:00", frame], 4: [head, None, frame, "", frame], 5: [head, frame, frame, head, frame, frame, frame]}
+    rows = [(f, n, v) for f, lines in files.items() for n, v in enumerate(lines, 1)]
+    df = spark.createDataFrame(rows + rows[:3] + [(6, 1, head), (6, 3, frame)], "file_id long, line_no int, value string")
+    recs = parse.parsed_only(parse.parse_logs(df, keep_value=True))
+    want = {(1, 1): 2, (2, 1): 0, (3, 1): 1, (4, 1): 0, (5, 1): 2, (5, 4): 3, (6, 1): 0}
+    for block_rows in (2, 1000):
+        assert {(r.file_id, r.line_no): r.frames for r in timeline.exception_traces(recs, block_rows).collect()} == want
+
+
 def test_process_restarts_brute_force(spark):
     import random
 
