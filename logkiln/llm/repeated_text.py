@@ -34,6 +34,8 @@ BLOCK_BYTES = 1 << 18
 SHARD_BYTES = 1_500_000
 #: Different segments of one gram that a shard takes.
 PART_SEGMENTS = 2_500
+#: Tasks that the copies of a very common passage are dealt over.
+SPREAD = 200
 
 _LETTER = np.random.default_rng(2).integers(0, 1 << 63, 256, np.uint64)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -193,14 +195,18 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 ["d", "t", "first", "last", "gram", "content"])
 
     cut = stored(texts.mapInArrow(cut_up, "d long, t long, first int, last int, gram long, content long"), "segments")
-    again = cut.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    again = stored(cut.join(again, "gram"), "repeated-grams")
-    kinds = again.groupBy("gram", "content").agg(F.count("*").alias("n"), F.min(F.struct("d", "t", "first")).alias("one"))
-    kinds = stored(kinds, "segment-kinds")
-    kinds = kinds.join(kinds.groupBy("gram").agg(F.count("*").alias("kinds")), "gram").where("n > 1 OR kinds > 1")
-    marked = stored(again.join(kinds, ["gram", "content"]).select(
+    one = F.xxhash64("d", "t", "first")
+    kinds = stored(cut.groupBy("gram", "content").agg(F.count("*").alias("n"), F.min(one).alias("one")), "segment-kinds")
+    grams = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum("n").alias("all")).where("all > 1")
+    kinds = stored(kinds.join(grams, "gram").drop("all"), "repeated-kinds")
+    # a passage that very many texts share is dealt over several tasks; at most SPREAD such passages exist
+    many = 1 + (cut.count() // SPREAD)
+    hot = [r.content for r in kinds.where(F.col("n") > many).select("content").distinct().collect()]
+    deal = F.when(F.col("content").isin(hot), F.pmod(one, F.lit(SPREAD))).otherwise(0)
+    dealt = F.when(F.col("content").isin(hot), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    marked = stored(cut.withColumn("deal", deal.cast("int")).join(kinds.withColumn("deal", F.explode(dealt)), ["gram", "content", "deal"]).select(
         "d", "t", "first", "last", "gram", "content", "n", F.ceil(F.col("kinds") / part_segments).cast("int").alias("parts"),
-        ((F.col("kinds") > 1) & ((F.col("n") == 1) | (F.col("one") == F.struct("d", "t", "first")))).alias("open")), "marked")
+        ((F.col("kinds") > 1) & (F.col("one") == one)).alias("open")), "marked")
     equal = marked.where("n > 1").select("d", "t", "first", (F.col("last") + length).alias("last"))
 
     rest = marked.where("open").withColumn("part", F.pmod("content", "parts").cast("int"))
