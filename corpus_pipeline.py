@@ -31,11 +31,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without passages of 400 bytes or more that repeat. A character
-    that a cut leaves incomplete becomes the replacement character."""
+    """All documents, without passages of over 50 words that repeat."""
     cut = F.size("removed_spans") > 0
-    text = F.when(cut, F.make_valid_utf8(F.col("kept_bytes").cast("string"))).otherwise(F.col("text"))
-    shorter = without_repeats(docs).withColumn("text", text)
+    text = F.when(cut, F.col("kept_bytes").cast("string")).otherwise(F.col("text"))
+    shorter = without_repeats(docs, words=51).withColumn("text", text)
     return shorter.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 

@@ -4,8 +4,8 @@ A byte goes when some string of ``length`` bytes that covers it also starts
 elsewhere. Comparing all suffixes of a corpus would move every text many times,
 so the work is narrowed first, without losing a match:
 
-1. Each starting position belongs to the smallest hashed 128-byte gram inside its
-   string. Equal strings own equal grams, so only *segments* (neighbouring starts
+1. Each starting position belongs to the smallest hashed gram (128 bytes, or
+   less for short strings) inside its string. Equal strings own equal grams, so only *segments* (neighbouring starts
    with one gram) whose gram occurs again can match.
 2. Segments that are equal as a whole repeat in full; they are counted, not compared.
 3. The rest, mostly the edges of shared passages, meet in shards by gram. A shard
@@ -13,6 +13,10 @@ so the work is narrowed first, without losing a match:
    prefixes with Kasai's walk.
 4. A gram with more segments than fit one shard is dealt over several. Each part
    emits the sorted hashes of its strings, and parts are merged by binary search.
+
+Passages can also be measured in words. Each text then stands for the string of
+hashes of its neighbouring words, four bytes a pair, so that a number of words has
+a fixed length, however short they are.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 from logkiln.llm.blocks import BASE, INVERSE, byte_view, mixed, powers, row_blocks, stored
 
 GRAM = 128
+PAIR = 4
 BLOCK_BYTES = 1 << 18
 SHARD_BYTES = 1_500_000
 #: Different segments of one gram that a shard takes.
@@ -43,16 +48,17 @@ _LOW = np.uint64(0xFFFFFFFF)
 
 def segments(flat: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[int, int, int, int, int]]:
     """(row, first start, last start, gram hash, content hash) of each segment."""
+    size = min(GRAM, 1 << (length // 2).bit_length() - 1)
     for i, j in row_blocks(offsets, BLOCK_BYTES):
         text = np.ascontiguousarray(flat[offsets[i]:offsets[j]])
         if len(text) < length:
             continue
         gram, step = _LETTER[text], 1
-        while step < GRAM:
+        while step < size:
             gram = gram[:-step] * np.uint64(BASE + 2 * step) + gram[step:]
             step *= 2
         gram = mixed(gram)
-        least, span, window = (gram & ~_LOW) | np.arange(len(gram), dtype=np.uint64), 1, length - GRAM + 1
+        least, span, window = (gram & ~_LOW) | np.arange(len(gram), dtype=np.uint64), 1, length - size + 1
         while span * 2 <= window:
             least = np.minimum(least[:-span], least[span:])
             span *= 2
@@ -164,12 +170,50 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"kept": kept, "spans": cuts})
 
 
+def word_edges(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of each word: what stands between ASCII white space, and
+    each Chinese or Japanese character, as these are written without spaces."""
+    blank = (text == 32) | ((text >= 9) & (text <= 13))
+    sign = (text >= 0xE3) & (text <= 0xE9)
+    begins = np.concatenate(([True], blank))[:-1] | sign
+    begins[3:] |= sign[:-3]
+    begins &= ~blank
+    return np.flatnonzero(begins), np.flatnonzero(~blank & np.append(blank | begins, True)[1:]) + 1
+
+
+def word_pairs(text: bytes) -> bytes:
+    """Hashes of each word with the next one and what stands between them."""
+    flat = np.frombuffer(text, np.uint8)
+    first, last = word_edges(flat)
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((flat + np.uint64(1)) * powers(BASE, len(flat)), dtype=np.uint64)))
+    pairs = mixed((total[last[1:]] - total[first[:-1]]) * powers(INVERSE, len(flat))[first[:-1]])
+    return (pairs >> np.uint64(32)).astype(np.uint32).tobytes()
+
+
+def _pairs(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: b"" if text is None else word_pairs(text))
+
+
+def _cut_words(texts: pd.Series, spans: pd.Series, words: pd.Series) -> pd.DataFrame:
+    """As ``_cut``, for spans of word pairs; only whole pairs count."""
+    found = []
+    for text, own, least in zip(texts, spans, words):
+        if text is None or own is None:
+            found.append(None)
+            continue
+        first, last = word_edges(np.frombuffer(text, np.uint8))
+        pairs = [(-(-s["first"] // PAIR), s["last"] // PAIR) for s in own]
+        found.append([{"first": int(first[a]), "last": int(last[b])} for a, b in pairs if b - a >= least - 1])
+    return _cut(texts, pd.Series(found, dtype=object))
+
+
 _SPANS = ArrayType(StructType([StructField("first", IntegerType()), StructField("last", IntegerType())]))
-_cut_udf = F.pandas_udf(_cut, StructType([StructField("kept", BinaryType()), StructField("spans", _SPANS)]))
+_KEPT = StructType([StructField("kept", BinaryType()), StructField("spans", _SPANS)])
+_cut_udf, _cut_words_udf, _pairs_udf = F.pandas_udf(_cut, _KEPT), F.pandas_udf(_cut_words, _KEPT), F.pandas_udf(_pairs, BinaryType())
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
-                    part_segments: int = PART_SEGMENTS) -> DataFrame:
+                    part_segments: int = PART_SEGMENTS, words: int | None = None) -> DataFrame:
     """``docs`` with two more columns: ``kept_bytes``, the UTF-8 bytes left when
     every byte inside a repeated string of ``length`` bytes is gone, and
     ``removed_spans``, the maximal removed byte ranges ``first`` (inclusive) to
@@ -178,11 +222,17 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Both copies of a passage go, also within one text, and overlaps count.
     Matches never cross texts. A null text is empty; texts under ``length`` bytes
     stay whole. Repeated ids and null ids are fine: a row's result depends on its
-    text alone. ``length`` must be at least 256.
+    text alone. ``length`` must be at least 64.
+
+    With ``words`` (at least 17), the strings are all runs of that many whole words,
+    whatever their length in bytes, and ``length`` has no effect.
     """
     docs = docs.drop("kept_bytes", "removed_spans")
     own = (F.coalesce(F.col(id_col).cast("long"), F.lit(-1)), F.xxhash64(F.col(text_col)))
-    texts = docs.select(own[0].alias("d"), own[1].alias("t"), F.col(text_col).cast("binary").alias("body"))
+    body = F.col(text_col).cast("binary")
+    if words:
+        length, body = PAIR * (words - 1), _pairs_udf(body)
+    texts = docs.select(own[0].alias("d"), own[1].alias("t"), body.alias("body"))
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,7 +277,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), own[0].alias("d"), own[1].alias("t"),
                        F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("body"))
     joined = rows.join(spans.hint("shuffle_hash"), ["d", "t"], "left")
-    cut_text = joined.withColumn("cut", _cut_udf(F.when(F.col("found").isNotNull(), F.col("body")), "found"))
+    found = F.when(F.col("found").isNotNull(), F.col("body")), F.col("found")
+    cut_text = joined.withColumn("cut", _cut_words_udf(*found, F.lit(words)) if words else _cut_udf(*found))
     return cut_text.select("row.*", F.coalesce("cut.kept", "body").alias("kept_bytes"),
                            F.coalesce("cut.spans", F.array().cast(_SPANS)).alias("removed_spans"))
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import cut_repeated_passages
 from logkiln.llm.components import components
 from logkiln.llm.contamination import contamination
 from logkiln.llm.embeddings import similar_vectors
@@ -106,6 +107,40 @@ def test_repeats_equal_brute_force(spark, texts, part_segments):
         assert len(body) - len(r.kept_bytes) == sum(s["last"] - s["first"] for s in r.removed_spans)
 
 
+@pytest.mark.parametrize("part_segments", [2500, 2])
+def test_repeated_words_equal_brute_force(spark, texts, part_segments):
+    rng, seen = random.Random(5), {}
+    short = " ".join(rng.choice("abcdefgh") for _ in range(51))
+    signs = "".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(60))
+    fifty = prose(rng, 50)
+    made = [f"{prose(rng, 9)} x{i} {p} y{i} {prose(rng, 9)}" for p in (short, signs, fifty) for i in range(2)]
+    bodies = [(t or "").encode() for t in [*texts, *made]]
+    # a word is a Chinese or Japanese character or what stands between white space and these
+    places = [[m.span() for m in re.finditer(rb"[\xE3-\xE9]..|[^\s\xE3-\xE9]+", body, re.S)] for body in bodies]
+    for body, at in zip(bodies, places):
+        for i in range(len(at) - 50):
+            passage = body[at[i][0]:at[i + 50][1]]
+            seen[passage] = seen.get(passage, 0) + 1
+    expected = []
+    for body, at in zip(bodies, places):
+        gone = np.zeros(len(body), bool)
+        for i in range(len(at) - 50):
+            if seen[body[at[i][0]:at[i + 50][1]]] > 1:
+                gone[at[i][0]:at[i + 50][1]] = True
+        expected.append(np.frombuffer(body, np.uint8)[~gone].tobytes())
+    rows = without_repeats(frame(spark, [*texts, *made]), part_segments=part_segments, words=51).orderBy("doc_id").collect()
+    assert [bytes(r.kept_bytes) for r in rows] == expected
+    assert [len(b) - len(e) for b, e in zip(bodies, expected)][-6:] == [101, 101, 180, 180, 0, 0]
+
+
+def test_pipeline_cuts_51_short_words(spark):
+    rng = random.Random(6)
+    passage = " ".join(rng.choice("abcdefgh") for _ in range(51))
+    docs = frame(spark, [f"one {passage} two", f"three {passage} four", "five"]).withColumn("n_chars", F.length("text").cast("long"))
+    rows = cut_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r.text, r.n_chars) for r in rows] == [("one  two", 8), ("three  four", 11), ("five", 4)]
+
+
 def test_contamination_equals_brute_force(spark, texts):
     items = [(1, " ".join(texts[45].split()[5:60])), (2, "Two words"), (3, None), (4, " ".join(texts[-1].split()[:13])), (5, "one")]
     find = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
