@@ -26,7 +26,8 @@ from logkiln.storage import job_dir, latest_path, publish, record_run
 KEY = ["file_id", "line_no"]
 TEST_FRACTION = 0.2
 SPLIT_SEED = 1234
-MAX_KEYS = 100
+#: Numeric keys with a feature of their own; all others share hashed ones.
+OWN_KEYS = 100
 
 
 def _root(spark: SparkSession, tables_dir: str) -> str:
@@ -50,19 +51,21 @@ def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(eligible_lines(inputs.log_lines(spark, tables_dir)), f"{_root(spark, tables_dir)}/input")
 
 
-def numeric_keys_of(train: DataFrame, limit: int = MAX_KEYS) -> list[str]:
-    """The ``limit`` most frequent numeric keys of the training rows."""
+def numeric_keys_of(train: DataFrame, limit: int = OWN_KEYS) -> tuple[list[str], bool]:
+    """The ``limit`` most frequent numeric keys of the training rows, and whether
+    there are others."""
     kv = pairs.explode_pairs(pairs.with_pairs(train.select(*KEY, "content")))
-    top = pairs.top_keys(pairs.numeric_pairs(kv), limit)
-    return [r.key for r in top.orderBy("rank").collect()]
+    top = pairs.top_keys(pairs.numeric_pairs(kv), limit + 1)
+    keys = [r.key for r in top.orderBy("rank").collect()]
+    return keys[:limit], len(keys) > limit
 
 
 def fit_level_model(train: DataFrame, classifier=None, component_encoding: str = "index",
-                    max_keys: int = MAX_KEYS) -> PipelineModel:
+                    max_keys: int = OWN_KEYS) -> PipelineModel:
     """Fit the whole level pipeline on ``train`` (level, component, content)."""
     labels = levels.level_labels(train)
-    keys = numeric_keys_of(train, max_keys) if max_keys else []
-    pipe = levels.level_pipeline(keys, labels, classifier, component_encoding=component_encoding)
+    keys, others = numeric_keys_of(train, max_keys) if max_keys else ([], False)
+    pipe = levels.level_pipeline(keys, labels, classifier, component_encoding=component_encoding, other_keys=others)
     return levels.fit_staged(pipe, levels.with_label(train, labels))
 
 
@@ -169,8 +172,8 @@ def _split_features(spark: SparkSession, tables_dir: str):
     table = training_table(spark, tables_dir)
     train = table.where(F.col("side") == "train")
     labels = levels.level_labels(train)
-    keys = numeric_keys_of(train)
-    feats = levels.level_pipeline(keys, labels).getStages()[:-2]
+    keys, others = numeric_keys_of(train)
+    feats = levels.level_pipeline(keys, labels, other_keys=others).getStages()[:-2]
     from pyspark.ml import Pipeline
 
     fmodel = levels.fit_staged(Pipeline(stages=feats), train)
@@ -221,9 +224,9 @@ def level_classifier_tuning(spark: SparkSession, tables_dir: str, grid=(0.01, 0.
     table = training_table(spark, tables_dir)
     train = table.where(F.col("side") == "train")
     labels = levels.level_labels(train)
-    keys = numeric_keys_of(train)
+    keys, others = numeric_keys_of(train)
     lr = levels.logistic_regression()
-    pipe = levels.level_pipeline(keys, labels, lr)
+    pipe = levels.level_pipeline(keys, labels, lr, other_keys=others)
     params = ParamGridBuilder().addGrid(lr.regParam, list(grid)).build()
     ev = MulticlassClassificationEvaluator(labelCol=levels.LABEL, predictionCol="prediction", metricName="accuracy")
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=params, evaluator=ev, numFolds=folds, seed=SPLIT_SEED)
@@ -231,7 +234,7 @@ def level_classifier_tuning(spark: SparkSession, tables_dir: str, grid=(0.01, 0.
     scores = [(float(p[lr.regParam]), float(a)) for p, a in zip(params, cvm.avgMetrics)]
     best = max(scores, key=lambda t: (t[1], t[0]))
     root = _root(spark, tables_dir)
-    final = levels.level_pipeline(keys, labels, levels.logistic_regression(reg_param=best[0]))
+    final = levels.level_pipeline(keys, labels, levels.logistic_regression(reg_param=best[0]), other_keys=others)
     save_versioned(spark, levels.fit_staged(final, levels.with_label(train, labels)), f"{root}/tuned")
     return spark.createDataFrame([(r, a, r == best[0]) for r, a in scores],
                                  "reg_param double, mean_accuracy double, chosen boolean")

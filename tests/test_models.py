@@ -92,6 +92,16 @@ def test_pipeline_numbers_match_pair_operators(spark, small_dir):
     assert any(r.direct for r in rows)
 
 
+def test_every_numeric_key_reaches_the_features(spark):
+    # made-up log lines: 100 common keys, and a rare one that alone tells the level
+    lines = [(i, "I", "Net", f"k{i % 100}=1") for i in range(200)] + [(200, "E", "Net", "rare=5")]
+    train = spark.createDataFrame(lines, "line_no int, level string, component string, content string").withColumn("file_id", F.lit(1))
+    model = classifier.fit_level_model(train)
+    new = spark.createDataFrame([("Net", "rare=7"), ("Net", "rare=8"), ("Net", "rare=nan")], "component string, content string")
+    seven, eight, none = (r.features.toArray() for r in model.transform(new).collect())
+    assert (seven - none).sum() == 7 and (eight - none).sum() == 8
+
+
 def test_one_hot_components(spark, small_dir, metrics):
     table = classifier.training_table(spark, small_dir)
     model = classifier.fit_level_model(table.where(F.col("side") == "train"), component_encoding="onehot")
