@@ -9,8 +9,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logkiln.llm.alignment import align_tokens, with_link_counts
 from logkiln.llm.contamination import contamination, is_contaminated
 from logkiln.llm.embeddings import similar_vectors
+from logkiln.llm.fill_middle import fill_in_middle, restored
+from logkiln.llm.hidden_states import language_scores
 from logkiln.llm.language import fit_languages, identify_languages
 from logkiln.llm.licenses import license_notices
 from logkiln.llm.near_duplicates import near_duplicates
@@ -117,3 +120,29 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each text of ``documents``. Their
+    folder defaults to the environment variable TOKENIZER_DIR."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    aligned = align_tokens(_table(spark, tables_dir, "documents"), (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"),
+                           (folder / "piece_bpe_32k.model").read_bytes())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_filled_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fill-in-middle form of each text of ``documents``, and the text rebuilt from it."""
+    return fill_in_middle(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probabilities of all texts of ``documents`` under a model of four fifths of them."""
+    fifth = "crc32(CAST(doc_id AS STRING)) % 5"
+    scores = language_scores(_table(spark, tables_dir, "documents"), f"{fifth} != 1")
+    return scores.select("doc_id", F.coalesce(F.expr(f"{fifth} = 1"), F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
