@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.llm.blocks import byte_view, row_blocks, stored
+from logkiln.llm.blocks import byte_view, bytes_to_letters, row_blocks, stored
 from logkiln.llm.vocabulary import key_columns, listed_keys, totals_per_row
 
 #: How byte-level vocabularies split texts: endings, letters, digits, signs, white space.
@@ -61,8 +61,7 @@ class TokenPair:
     def __init__(self, byte_tokenizer: str, piece_model: bytes):
         vocabulary = json.loads(byte_tokenizer)
         special = {t["id"] for t in vocabulary["added_tokens"]}
-        printed = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as themselves; others from U+0100 on
-        letters = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*printed}))}
+        letters = {c: b for b, c in enumerate(bytes_to_letters())}
         ranks = {bytes(map(letters.__getitem__, t)): i for t, i in vocabulary["model"]["vocab"].items() if i not in special}
         self.bytes_encoder = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)

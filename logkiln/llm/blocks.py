@@ -4,6 +4,7 @@ hashing, and tables kept in the shared folder."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -55,3 +56,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+def bytes_to_letters() -> str:
+    """The letters that byte-level vocabularies write for the bytes 0 to 255: printed
+    ones for themselves, and from U+0100 on for the others."""
+    printed, other = {*range(33, 127), *range(161, 173), *range(174, 256)}, count(256)
+    return "".join(chr(b if b in printed else next(other)) for b in range(256))

@@ -11,25 +11,30 @@ the pieces by their rank within their length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
+from tokenizers import Tokenizer
 
-from logkiln.llm.blocks import byte_view, row_blocks, stored
+from logkiln.llm.blocks import byte_view, bytes_to_letters, row_blocks, stored
 
 #: Rounds of the linear program, and how far a round raises neglected lengths.
 PRICING_ROUNDS, RATE = 200, 0.1
-#: Tokenized words that a worker remembers.
-REMEMBERED = 700_000
 BLOCK_BYTES = 1 << 20
 
 
@@ -120,47 +125,59 @@ class Deal:
         return self.sequence[run] + along // self.per[run], self.offset[run] + along % self.per[run] * length
 
 
-class WordTokens:
-    """The packed ids of white-space separated words. A word is tokenized when
-    first met, many in one call, and then remembered."""
+class WholeTexts:
+    """The packed ids of whole texts: a text is folded and cut into the tokenizer's own
+    pieces, whose merges tiktoken then applies, with a mark for the end of a piece.
 
-    def __init__(self, tokenizer: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    Texts with a special token, the mark, or characters whose class or folding
+    depends on the library's version go through the tokenizer itself."""
 
-        self.encode, self.known = Tokenizer.from_str(tokenizer).encode_batch, {}
+    #: Stands for the end of a piece, which the vocabulary writes as a suffix.
+    MARK = "\0"
 
-    def learn(self, words: set[bytes]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        fresh = [w.decode() for w in words - self.known.keys()]
-        groups = [fresh[i:i + 500] for i in range(0, len(fresh), 500)]
-        for group, found in zip(groups, self.encode([" ".join(g) for g in groups], add_special_tokens=False)):
-            begins = np.cumsum([0, *(len(w) + 1 for w in group)])
-            starts = np.array([a for a, _ in found.offsets], np.int64)
-            cuts = (4 * np.searchsorted(starts, begins)).tolist()
-            ids = np.array(found.ids, np.uint32).tobytes()
-            self.known.update((w.encode(), ids[a:b]) for w, a, b in zip(group, cuts, cuts[1:]))
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        parts = json.loads(tokenizer)
+        special = {t["id"]: t["content"] for t in parts["added_tokens"]}
+        suffix, merges = parts["model"]["end_of_word_suffix"], {}
+        letters = dict(zip(map(ord, bytes_to_letters()), range(256)))
+        for token, i in parts["model"]["vocab"].items():
+            if i not in special:
+                whole = token.removesuffix(suffix)
+                merges[bytes(letters[ord(c)] for c in whole) + self.MARK.encode() * (whole != token)] = i
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.encode = tiktoken.Encoding("pieces", pat_str=r"[^\x00]+\x00", mergeable_ranks=merges, special_tokens={}).encode_ordinary
+        self.pieces = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        old = unicodedata.ucd_3_2_0.category
+        runs = [(k, [*g]) for k, g in groupby(range(0x110000), lambda c: old(chr(c)) == "Cn" or c in (0x130, 0x3A3))]
+        self.special = [*special.values()]
+        self.odd = re.compile("[\\x00\\x1c-\\x1f\\x85" + "".join(
+            f"\\U{g[0]:08x}-\\U{g[-1]:08x}" for k, g in runs if k) + "]").search
+
+    def __call__(self, text: str) -> bytes:
+        if self.odd(text) or any(s in text for s in self.special):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            found = self.pieces((text if text.isascii() else unicodedata.normalize("NFC", text)).lower())
+            ids = self.encode(self.MARK.join(found) + self.MARK) if found else []
+        return np.array(ids, np.uint32).tobytes()
 
 
 @lru_cache(1)
-def _word_tokens(tokenizer: str) -> WordTokens:
-    """One memory for all tasks of a worker."""
-    return WordTokens(tokenizer)
+def _whole_texts(tokenizer: str) -> WholeTexts:
+    return WholeTexts(tokenizer)
 
 
 def _tokenize(tokenizer: str, end_id: int, capacity: int):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _word_tokens(tokenizer)
+        ids_of = _whole_texts(tokenizer)
         seen, task, end = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId(), np.uint32(end_id).tobytes()
         width = 4 * capacity
         for batch in batches:
             row, number, ids = [], [], []
             for first, last in row_blocks(byte_view(batch.column(1))[1], BLOCK_BYTES):
-                texts = [(t.as_py() or b"").split() for t in batch.column(1)[first:last]]
-                tokens.learn(set().union(*texts))
-                for i, words in enumerate(texts, first):
-                    whole = b"".join([*map(tokens.known.__getitem__, words), end])
+                for i, text in enumerate(batch.column(1)[first:last].to_pylist(), first):
+                    whole = ids_of(text or "") + end
                     for p, at in enumerate(range(0, len(whole), width)):
                         row.append(i)
                         number.append(p)
@@ -189,7 +206,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     ids`` (little-endian unsigned 32-bit), ``sequence_id`` and ``offset``. Repeated
     and null ids are packed like others.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     pieces = stored(texts.mapInArrow(_tokenize(tokenizer, end_id, capacity),
                                      "doc_id long, piece int, length long, ids binary, task int, rank long"), "pieces")
     counts = stored(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), "piece-counts")

@@ -7,10 +7,12 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpus_pipeline import cut_repeated_passages
 from logkiln.llm.components import components
@@ -19,7 +21,7 @@ from logkiln.llm.embeddings import similar_vectors
 from logkiln.llm.language import fit_languages, identify_languages
 from logkiln.llm.licenses import license_notices
 from logkiln.llm.near_duplicates import near_duplicates
-from logkiln.llm.packing import pack_documents, plan_sequences
+from logkiln.llm.packing import WholeTexts, pack_documents, plan_sequences
 from logkiln.llm.repeated_text import without_repeats
 from logkiln.llm.sharding import assign_shards, permuted
 from logkiln.llm.toxicity import fit_toxicity, toxicity
@@ -256,3 +258,12 @@ def test_toxicity_on_held_out_texts_and_misspellings(spark):
     held = [(score[i] >= 0.3, bool(x)) for i, _, x in rows if zlib.crc32(str(i).encode()) % 4 == 2]
     assert np.mean([a == b for a, b in held]) > 0.97
     assert score[2001] > 0.3 > score[2000]
+
+
+def test_packed_ids_are_the_tokenizer_s():
+    tokenizer = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text(encoding="utf-8")
+    odd = ["", "ΣΑΣ İx ǅ ẞ ﬁ", "don't it'LL 12½", "a\x00b \x1cq \x85k", "<|endoftext|>x", "日本。🙂🏽", "é̀ ́a  b", "a" * 5000]
+    odd += [f"{chr(c)}a{chr(c)} {chr(c)}" for c in [*range(1, 0x3100), *range(0x3100, 0x110000, 97)] if not 0xD800 <= c < 0xE000]
+    whole = WholeTexts(tokenizer)
+    expected = Tokenizer.from_str(tokenizer).encode_batch(odd, add_special_tokens=False)
+    assert [np.frombuffer(whole(t), np.uint32).tolist() for t in odd] == [e.ids for e in expected]
