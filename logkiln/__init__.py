@@ -6,4 +6,4 @@ volume. Every operator is a DataFrame -> DataFrame function built from Spark's
 own expressions, so Catalyst can prune, push down and pipeline it.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -21,6 +21,9 @@ ALL_LEVELS = ("V", "D", "I", "W", "E", "F", "A")
 # Levels that count as errors in device summaries and spike alerts.
 ERROR_LEVELS = ("E", "F", "A")
 
+#: Levels of lines that a crash writes.
+CRASH_LEVELS = ("F", "A")
+
 # Unicode White_Space characters, spelled out so the class means the same in
 # every regex dialect.
 WHITESPACE_CHARS = (r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"

@@ -119,3 +119,26 @@ def class_metrics(counts: DataFrame, classes: Sequence[str] = P.KEPT_LEVELS,
         F.col("c").alias(class_col), "tp", "fp", "fn", "tn", prec.alias("precision"), rec.alias("recall"))
     f1 = ratio(F.lit(2.0) * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
     return out.withColumn("f1", f1)
+
+
+def nearest_ranks(df: DataFrame, by: Sequence[str], value: str, shares: dict[str, float], width: int) -> DataFrame:
+    """Exact percentiles of an integer column: for each name in ``shares``, the
+    smallest value of the group that at least that share of its values don't exceed.
+
+    Values are first counted. Running totals over slots of ``width`` find the slot that
+    holds each rank, and only that slot's values are ordered, so no group is sorted
+    in one task.
+    """
+    by = list(by)
+    counts = df.groupBy(*by, value).agg(F.count("*").alias("_n")).withColumn("_slot", F.floor(F.col(value) / width))
+    slots = counts.groupBy(*by, "_slot").agg(F.sum("_n").alias("_in"))
+    upto = Window.partitionBy(*by).orderBy("_slot").rowsBetween(Window.unboundedPreceding, 0)
+    slots = slots.withColumn("_upto", F.sum("_in").over(upto)).withColumn("_all", F.sum("_in").over(Window.partitionBy(*by)))
+    # in thousandths, so that a share like 0.95 is exact
+    ranks = F.array(*[F.struct(F.lit(n).alias("name"), F.ceil(F.col("_all") * F.lit(round(s * 1000)) / F.lit(1000)).alias("rank"))
+                      for n, s in shares.items()])
+    wanted = slots.withColumn("_w", F.explode(ranks)).where((F.col("_w.rank") <= F.col("_upto")) & (F.col("_w.rank") > F.col("_upto") - F.col("_in")))
+    inside = counts.join(wanted.select(*by, "_slot", "_w", (F.col("_upto") - F.col("_in")).alias("_before")), [*by, "_slot"])
+    running = Window.partitionBy(*by, "_w").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    reached = inside.withColumn("_at", F.col("_before") + F.sum("_n").over(running)).where(F.col("_at") >= F.col("_w.rank"))
+    return reached.groupBy(*by).agg(*[F.min(F.when(F.col("_w.name") == n, F.col(value))).alias(n) for n in shares])

@@ -71,3 +71,16 @@ def confusion_by_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = flags.select(F.col("anomaly").alias("actual"),
                           (F.col("count") > F.col("prev_count")).cast("int").alias("prediction"))
     return evaluate.binary_confusion_by_predicted(scored)
+
+
+def burst_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three components that drove each hourly burst of a level."""
+    recs = parse.kept_lines(inputs.log_lines(spark, tables_dir), columns=["date", "time", "level", "component"])
+    return series.burst_causes(series.hourly_counts(recs, inputs.log_files(spark, tables_dir), also=["component"]))
+
+
+def burst_rule_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many slots each of 18 burst rules flags, to choose one for detection."""
+    recs = parse.kept_lines(inputs.log_lines(spark, tables_dir), columns=["date", "time", "level"])
+    counts = series.hourly_counts(recs, inputs.log_files(spark, tables_dir), minutes=15)
+    return series.compare_burst_rules(counts, slots=(15, 60, 360), windows=(6, 24), multipliers=(0.5, 1.0, 2.0))

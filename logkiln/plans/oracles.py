@@ -48,6 +48,20 @@ TIMED_VIEW = r"""timed AS (
 TIMED_KEPT_VIEW = """timed_kept AS (
   SELECT * FROM timed WHERE level IN ('V', 'D', 'I', 'W', 'E'))"""
 
+# Files whose lines another file of the same name and device repeats in full.
+DROPPED_VIEW = """dropped AS (
+  WITH d AS (SELECT DISTINCT ON (file_id, line_no) file_id, line_no, value FROM log_lines),
+  n AS (SELECT f.file_id, f.file_name, f.device_id, f.uploaded_at, count(d.line_no) AS n
+        FROM log_files f LEFT JOIN d USING (file_id) GROUP BY ALL),
+  p AS (SELECT a.file_id AS fa, b.file_id AS fb, a.n AS na, b.n AS nb, a.uploaded_at AS ua, b.uploaded_at AS ub
+        FROM n a JOIN n b ON a.file_name = b.file_name AND a.device_id IS NOT DISTINCT FROM b.device_id
+         AND a.file_id <> b.file_id AND a.n = b.n),
+  m AS (SELECT p.fa, p.fb, p.na, p.ua, p.ub,
+          (SELECT count(*) FROM d x JOIN d y ON x.line_no = y.line_no AND x.value IS NOT DISTINCT FROM y.value
+           WHERE x.file_id = p.fa AND y.file_id = p.fb) AS matched
+        FROM p)
+  SELECT DISTINCT fa AS file_id FROM m WHERE matched = na AND (ub < ua OR (ub = ua AND fb < fa)))"""
+
 # Hourly counts of kept timed lines.
 HOURLY_VIEW = """hourly AS (
   SELECT date_trunc('hour', line_time) AS hour, level, count(*) AS count
@@ -121,7 +135,7 @@ BASELINE_VIEW = """baseline AS (
 
 _VIEWS = {
     "parsed": PARSED_VIEW, "kept": KEPT_VIEW, "anylevel": ANY_VIEW, "timed": TIMED_VIEW,
-    "timed_kept": TIMED_KEPT_VIEW, "hourly": HOURLY_VIEW, "rolling": ROLLING_VIEW, "flags": FLAGS_VIEW,
+    "timed_kept": TIMED_KEPT_VIEW, "hourly": HOURLY_VIEW, "rolling": ROLLING_VIEW, "flags": FLAGS_VIEW, "dropped": DROPPED_VIEW,
     "tokens": TOKENS_VIEW, "clean": CLEAN_VIEW, "terms": TERMS_VIEW, "pairs": PAIRS_VIEW,
     "numbers": NUMBERS_VIEW, "baseline": BASELINE_VIEW,
 }

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("log_lines", "log_files", "scoring_input", "log_stopwords")
+TABLES = ("log_lines", "log_files", "scoring_input", "log_stopwords", "recent_lines", "burst_alert_log")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,17 +4,19 @@ end with the same tables as the batch jobs."""
 from __future__ import annotations
 
 import os
+import random
 import shutil
 import tempfile
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from logkiln.operators import parse
-from logkiln.plans import bursts, inputs, jobs
+from logkiln.operators import evaluate, parse
+from logkiln.plans import bursts, inputs, jobs, streams
 from logkiln.plans.classifier import label_raw_logs, latest_model
-from logkiln.storage import committed_batches, read_batches
+from logkiln.storage import committed_batches, job_dir, read_batches
 from logkiln.streaming import logs as S
 
 
@@ -124,3 +126,30 @@ def test_live_labels_equal_batch_labels(spark, small_dir, pieces):
         S.labeling_stream(stream, model, root, buckets=4)
     want = label_raw_logs(spark, small_dir)
     assert _rows(read_batches(spark, os.path.join(root, "labels")).select(*want.columns)) == _rows(want)
+
+
+def test_alert_log_tells_what_changed(spark):
+    schema = "hour timestamp_ntz, level string, count long"
+    hours = [datetime(2024, 1, 1, h) for h in range(3)]
+    before = spark.createDataFrame([(hours[0], "E", 5), (hours[1], "E", 7), (hours[1], "I", 7)], schema)
+    after = spark.createDataFrame([(hours[0], "E", 5), (hours[1], "E", 9), (hours[2], "E", 4)], schema)
+    changes = {(r.hour, r.level): (r.status, r.lines) for r in S.alert_changes(before, after).collect()}
+    assert changes == {(hours[1], "E"): ("revised", 9), (hours[1], "I"): ("withdrawn", 7), (hours[2], "E"): ("raised", 4)}
+
+
+def test_latency_of_the_stream_s_own_alerts(spark, small_dir):
+    alerts = streams.stream_burst_alerts(spark, small_dir)
+    log = S.alert_log(spark, job_dir(spark, "stream_burst_alerts", small_dir))
+    rows = streams.alert_latency(log).collect()
+    assert sum(r.alerts for r in rows) >= alerts.count() > 0
+    assert all(r.median_minutes <= r.p95_minutes <= r.max_minutes for r in rows)
+
+
+def test_nearest_ranks_equal_sorting(spark):
+    rng = random.Random(3)
+    values = [(g, rng.randint(-40, 40) * rng.choice([1, 7])) for g in "abc" for _ in range(rng.randint(1, 60))] + [("d", -3)]
+    found = evaluate.nearest_ranks(spark.createDataFrame(values, "g string, v long"), ["g"], "v", {"half": 0.5, "most": 0.95}, width=9)
+    for r in found.collect():
+        own = sorted(v for g, v in values if g == r.g)
+        assert (r.half, r.most) == tuple(own[-(-len(own) * p // 100) - 1] for p in (50, 95))
+    assert found.count() == 4
