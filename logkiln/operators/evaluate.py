@@ -121,6 +121,39 @@ def class_metrics(counts: DataFrame, classes: Sequence[str] = P.KEPT_LEVELS,
     return out.withColumn("f1", f1)
 
 
+def quality_by_group(pred: DataFrame, by: Sequence[str], classes: Sequence[str] = P.KEPT_LEVELS) -> DataFrame:
+    """Per group and class: lines, predicted_lines, precision, recall, f1 (0 where
+    undefined) and the group's accuracy. ``pred`` holds ``level, predicted_level``;
+    every class gets a row in every group."""
+    by, n, zero = list(by), F.col("count"), F.lit(0).cast("long")
+    counts = pred.groupBy(*by, "level", "predicted_level").agg(F.count("*").alias("count"))
+    hit = F.when(F.col("level") == F.col("predicted_level"), n).otherwise(zero)
+
+    def part(level, lines, predicted, hits):
+        return F.struct(level.alias("level"), lines.alias("lines"), predicted.alias("predicted"), hits.alias("hits"))
+
+    parts = F.array(part(F.col("level"), n, zero, hit), part(F.col("predicted_level"), zero, n, zero),
+                    *[part(F.lit(c), zero, zero, zero) for c in classes])
+    per = counts.select(*by, F.explode(parts).alias("p")).groupBy(*by, "p.level").agg(
+        *[F.sum(f"p.{c}").alias(c) for c in ("lines", "predicted", "hits")])
+    group = Window.partitionBy(*by)
+
+    def ratio(a, b):
+        return F.coalesce(F.try_divide(a, b), F.lit(0.0))
+
+    both = F.col("lines") + F.col("predicted")
+    return per.select(*by, "level", "lines", F.col("predicted").alias("predicted_lines"),
+                      ratio(F.col("hits"), F.col("predicted")).alias("precision"), ratio(F.col("hits"), F.col("lines")).alias("recall"),
+                      ratio(2 * F.col("hits"), both).alias("f1"), (F.sum("hits").over(group) / F.sum("lines").over(group)).alias("accuracy"))
+
+
+def overall_quality(pred: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: rows, accuracy and ``macro_f1``, the mean f1 of the levels present."""
+    present = F.when(F.col("lines") > 0, F.col("f1"))
+    return quality_by_group(pred, by).groupBy(*by).agg(F.sum("lines").alias("rows"), F.max("accuracy").alias("accuracy"),
+                                                       F.avg(present).alias("macro_f1"))
+
+
 def nearest_ranks(df: DataFrame, by: Sequence[str], value: str, shares: dict[str, float], width: int) -> DataFrame:
     """Exact percentiles of an integer column: for each name in ``shares``, the
     smallest value of the group that at least that share of its values don't exceed.

@@ -9,6 +9,7 @@ folder (never overwritten) with a ``latest`` pointer that scoring reads.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -61,31 +62,54 @@ def numeric_keys_of(train: DataFrame, limit: int = OWN_KEYS) -> tuple[list[str],
 
 
 def fit_level_model(train: DataFrame, classifier=None, component_encoding: str = "index",
-                    max_keys: int = OWN_KEYS) -> PipelineModel:
+                    max_keys: int = OWN_KEYS, extra_stop_words: Sequence[str] = ()) -> PipelineModel:
     """Fit the whole level pipeline on ``train`` (level, component, content)."""
     labels = levels.level_labels(train)
     keys, others = numeric_keys_of(train, max_keys) if max_keys else ([], False)
-    pipe = levels.level_pipeline(keys, labels, classifier, component_encoding=component_encoding, other_keys=others)
+    pipe = levels.level_pipeline(keys, labels, classifier, component_encoding=component_encoding, other_keys=others,
+                                 extra_stop_words=extra_stop_words)
     return levels.fit_staged(pipe, levels.with_label(train, labels))
 
 
-def save_versioned(spark: SparkSession, model: PipelineModel, root: str) -> str:
+def save_versioned(spark: SparkSession, model: PipelineModel, root: str, quality: DataFrame | None = None) -> str:
     """Save ``model`` in a new folder under ``root/models`` and record it as
-    the latest model there."""
+    the latest model there. ``quality`` (a small table) is kept beside it."""
     path = f"{root}/models/run={uuid.uuid4().hex}"
     save_model(model, path)
+    if quality is not None:
+        quality.write.parquet(f"{path}-quality")
     record_run(spark, f"{root}/models", path)
     return path
 
 
+def saved_version(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the last level model that the training job saved for these
+    tables; trains one if none exists."""
+    models = f"{_root(spark, tables_dir)}/models"
+    if latest_path(spark, models) is None:
+        level_classifier_job(spark, tables_dir)
+    return latest_path(spark, models)
+
+
 def latest_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The last saved level model for these tables; trains one if none exists."""
-    root = _root(spark, tables_dir)
-    path = latest_path(spark, f"{root}/models")
-    if path is None:
-        level_classifier_job(spark, tables_dir)
-        path = latest_path(spark, f"{root}/models")
-    return load_model(path)
+    return load_model(saved_version(spark, tables_dir))
+
+
+def quality_of(spark: SparkSession, version: str) -> DataFrame:
+    """Per-level held-out quality that was stored with a saved model."""
+    return spark.read.parquet(f"{version}-quality")
+
+
+def put_in_service(spark: SparkSession, root: str, version: str) -> None:
+    """Record the model folder ``version`` as the one that scores new entries."""
+    record_run(spark, f"{root}/in_service", version)
+
+
+def model_in_service(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The model put into service last; the last saved one before any was."""
+    version = latest_path(spark, f"{_root(spark, tables_dir)}/in_service")
+    return latest_model(spark, tables_dir) if version is None else load_model(version)
 
 
 def level_metrics(pred: DataFrame) -> DataFrame:
@@ -104,24 +128,27 @@ def level_metrics(pred: DataFrame) -> DataFrame:
 
 
 def run_level_classifier(spark: SparkSession, lines: DataFrame, root: str, classifier=None,
-                         component_encoding: str = "index") -> DataFrame:
+                         component_encoding: str = "index", extra_stop_words: Sequence[str] = ()) -> DataFrame:
     """Train, evaluate and save the level classifier from raw ``lines``.
 
     Writes under ``root``: ``profile/`` (line count, level counts, content
     length statistics), ``confusion/`` (by actual level), ``metrics/`` and a
-    new model folder. Returns the per-level metrics.
+    new model folder with the same metrics, which goes into service. Returns the
+    per-level metrics.
     """
     summary = publish(profile.level_summary(parse.parse_logs(lines).select("level", "content")),
                       f"{root}/profile/summary")
     for name, report in profile.summary_reports(summary).items():
         publish(report, f"{root}/profile/{name}")
     table = publish(eligible_lines(lines), f"{root}/input")
-    model = fit_level_model(table.where(F.col("side") == "train"), classifier, component_encoding)
-    save_versioned(spark, model, root)
+    model = fit_level_model(table.where(F.col("side") == "train"), classifier, component_encoding,
+                            extra_stop_words=extra_stop_words)
     pred = model.transform(table.where(F.col("side") == "test")).select(*KEY, "level", "predicted_level")
     pred = publish(pred, f"{root}/test_predictions")
     publish(evaluate.confusion_by_actual(evaluate.confusion_counts(pred)), f"{root}/confusion")
-    return publish(level_metrics(pred), f"{root}/metrics")
+    metrics = publish(level_metrics(pred), f"{root}/metrics")
+    put_in_service(spark, root, save_versioned(spark, model, root, metrics))
+    return metrics
 
 
 def level_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +161,7 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _root(spark, tables_dir)
     table = training_table(spark, tables_dir)
     model = fit_level_model(table.where(F.col("side") == "train"))
-    path = save_versioned(spark, model, root)
+    path = save_versioned(spark, model, f"{root}/trial")
     loaded = load_model(path)
     test = table.where(F.col("side") == "test").select(*KEY, "level", "component", "content")
     before = model.transform(test).select(*KEY, "level", F.col("predicted_level").alias("before"))
@@ -152,9 +179,9 @@ def score_entries(model: PipelineModel, entries: DataFrame) -> DataFrame:
 
 
 def level_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label the exported entries with the saved model; the labels are written
-    to the job folder and returned from there."""
-    model = latest_model(spark, tables_dir)
+    """Label the exported entries with the model in service; the labels are
+    written to the job folder and returned from there."""
+    model = model_in_service(spark, tables_dir)
     labeled = score_entries(model, inputs.scoring_input(spark, tables_dir))
     return publish(labeled, f"{job_dir(spark, 'level_scoring', tables_dir)}/labeled")
 

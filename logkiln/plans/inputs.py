@@ -22,6 +22,10 @@ def scoring_input(spark: SparkSession, tables_dir: str) -> DataFrame:
                       ["entry_id", "logged_at", "pid", "tid", "tag", "message"])
 
 
+def recent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "recent_lines", ["line_id", "received_on", "value"])
+
+
 def stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
     """The custom stop-word list, read once and inlined into expressions. It is a
     fixed vocabulary (tens of words), not data that grows with the logs."""
