@@ -1,9 +1,10 @@
 """Command-line entry points for the batch jobs.
 
     python -m logkiln.cli ingest        (--tables DIR | --logs PATH... [--year Y]) --out DIR
-    python -m logkiln.cli train-levels  (--tables DIR | --logs PATH...) --out DIR
+    python -m logkiln.cli train-levels  (--tables DIR | --logs PATH...) --out DIR [--stop-words WORD...]
     python -m logkiln.cli score-levels  --model DIR --input PATH [--csv] --out DIR
     python -m logkiln.cli detect-bursts (--tables DIR | --logs PATH... --year Y) --out DIR
+                                        [--slot-minutes N] [--window ROWS] [--multiplier X]
 
 Inputs are either a folder of the collector's Parquet tables or raw logcat
 text files (with the capture year they were recorded in). Each job adds a
@@ -44,6 +45,12 @@ def main(argv: list[str] | None = None) -> None:
         src.add_argument("--logs", nargs="+", help="logcat text files or folders")
         p.add_argument("--year", type=int, help="capture year of text logs")
         p.add_argument("--out", required=True)
+        if name == "train-levels":
+            p.add_argument("--stop-words", nargs="+", default=[], help="words to leave out besides English stop words")
+        if name == "detect-bursts":
+            p.add_argument("--slot-minutes", type=int, default=60, help="length of a time slot; must divide a day")
+            p.add_argument("--window", type=int, default=6, help="rows of the rolling mean and deviation")
+            p.add_argument("--multiplier", default="0.5", help="deviations above the mean that make a burst")
     p = sub.add_parser("score-levels")
     p.add_argument("--model", required=True, help="folder of a saved level model")
     p.add_argument("--input", required=True, help="entries to label (Parquet, or CSV with --csv)")
@@ -64,9 +71,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "ingest":
         jobs.run_log_ingest(lines, files, args.out)
     elif args.command == "train-levels":
-        classifier.run_level_classifier(spark, lines, args.out)
+        classifier.run_level_classifier(spark, lines, args.out, extra_stop_words=args.stop_words)
     else:
-        jobs.run_burst_detection(spark, lines, files, args.out)
+        jobs.run_burst_detection(spark, lines, files, args.out, slot_minutes=args.slot_minutes, window=args.window,
+                                 multiplier=args.multiplier)
 
 
 if __name__ == "__main__":

@@ -16,7 +16,8 @@ from pyspark.sql.utils import AnalysisException
 from logkiln.ml import bursts as forest
 from logkiln.operators import evaluate, parse, series
 from logkiln.plans import inputs
-from logkiln.storage import job_dir, latest_path, publish
+from logkiln.sources import save_model
+from logkiln.storage import cut_lineage, job_dir, latest_path, publish, record_run
 
 KEY = ["file_id", "line_no"]
 TYPED_COLUMNS = ["file_id", "line_no", "device_id", "date", "time", "pid", "tid", "level", "component",
@@ -103,16 +104,19 @@ def read_incremental_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_burst_detection(spark: SparkSession, lines: DataFrame, files: DataFrame, out: str,
-                        test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Flag hourly bursts, train a ten-tree forest on ~80% of series rows and
+                        test_fraction: float = 0.2, seed: int = 42, slot_minutes: int = 60, window: int = 6,
+                        multiplier: float | str = 0.5) -> DataFrame:
+    """Flag bursts, train a ten-tree forest on ~80% of series rows and
     evaluate it on the rest.
 
+    A burst is a slot of ``slot_minutes`` whose count exceeds the mean of ``window``
+    rows by more than ``multiplier`` deviations.
     Writes ``features`` (the flagged series), ``predictions`` (test side),
     ``confusion`` (rows by prediction) and ``report`` (accuracy beside the
     majority-class rate); returns the test predictions.
     """
-    counts = series.hourly_counts(parse.kept_lines(lines, columns=["date", "time", "level"]), files)
-    flags = publish(series.flag_bursts(counts).select(*series.BURST_COLUMNS), f"{out}/features")
+    counts = series.hourly_counts(parse.kept_lines(lines, columns=["date", "time", "level"]), files, minutes=slot_minutes)
+    flags = publish(series.flag_bursts(counts, window=window, multiplier=multiplier).select(*series.BURST_COLUMNS), f"{out}/features")
     feats = evaluate.hash_split(flags, ["hour", "level"], test_fraction, seed)
     model = forest.fit_burst_model(feats.where(F.col("side") == "train"), seed=seed)
     pred = model.transform(feats.where(F.col("side") == "test"))
@@ -133,3 +137,74 @@ def burst_detection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test-side series rows with their burst flag and the forest's prediction."""
     out = job_dir(spark, "burst_detection", tables_dir)
     return run_burst_detection(spark, inputs.log_lines(spark, tables_dir), inputs.log_files(spark, tables_dir), out)
+
+
+LAGS = (1, 2, 3, 4, 5, 24)
+
+
+def forecast_rows(counts: DataFrame) -> DataFrame:
+    """Each level's series with the earlier counts a forecast may use.
+
+    ``counts`` holds ``hour, level, count``. Returns ``hour, level, count, anomaly``
+    (NULL where no burst can be judged) and the columns :data:`forest.FORECAST_FEATURES`,
+    none of which looks at the row's own count. One row per level without a count
+    stands for the hour after the last one.
+    """
+    counts = cut_lineage(counts)
+    following = counts.select("level").distinct().crossJoin(  # one row per level, and one hour
+        counts.agg(F.max("hour").alias("hour"))).where("hour IS NOT NULL")
+    ahead = following.select((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), "level", F.lit(None).cast("long").alias("count"))
+    rows = series.rolling_features(counts.select("hour", "level", "count").unionByName(ahead), ("hour",), ("level",), lags=LAGS)
+    lags = [F.col("prev_count" if n == 1 else f"prev_{n}_count") for n in LAGS]
+    five = F.filter(F.array(*lags[:5]), lambda x: x.isNotNull())
+    mean = F.try_divide(F.aggregate(five, F.lit(0).cast("long"), lambda a, b: a + b), F.size(five))
+    judged = F.when(F.col("count").isNotNull(), series.burst_flag())
+    return rows.select("hour", "level", "count", judged.alias("anomaly"), F.coalesce(mean, F.lit(0.0)).alias("mean_before"),
+                       F.coalesce(F.array_max(five), F.lit(0)).alias("most_before"),
+                       *[F.coalesce(c, F.lit(0)).alias(f"before_{n}") for c, n in zip(lags, LAGS)])
+
+
+def first_test_hour(rows: DataFrame, share: int = 80):
+    """The hour after the earliest distinct hours that make up at least ``share``
+    percent of all; None if there is none."""
+    hours = cut_lineage(series.series_positions(rows.select("hour").distinct(), ["hour"]))
+    return hours.where(F.col("pos") == -(-hours.count() * share // 100)).agg(F.min("hour")).first()[0]
+
+
+def run_burst_forecast(spark: SparkSession, lines: DataFrame, files: DataFrame, out: str, seed: int = 42) -> DataFrame:
+    """Learn from the earlier hours which level's next hour will be a burst, and
+    predict the later ones.
+
+    Writes the model, ``predictions`` (the later hours), ``report`` (accuracy beside the
+    majority-class rate) and ``forecast``: each level's probability of a burst in the
+    hour after the last one. Returns the predictions.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    counts = series.hourly_counts(parse.kept_lines(lines, columns=["date", "time", "level"]), files)
+    rows = publish(forecast_rows(counts), f"{out}/features")
+    known = rows.where("anomaly IS NOT NULL")
+    since = F.lit(first_test_hour(known)).cast("timestamp_ntz")
+    model = forest.fit_forecast_model(known.where(F.coalesce(F.col("hour") < since, F.lit(True))), seed)
+    path = f"{out}/models/run={uuid.uuid4().hex}"
+    save_model(model, path)
+    record_run(spark, f"{out}/models", path)
+    probability = vector_to_array("probability")[1]
+
+    def predicted(df: DataFrame) -> DataFrame:
+        return model.transform(df).select("hour", "level", "count", "anomaly", probability.alias("probability"),
+                                          (probability > 0.5).cast("int").alias("prediction"))
+
+    publish(predicted(rows.where("count IS NULL")).drop("count", "anomaly"), f"{out}/forecast")
+    pred = publish(predicted(known.where(F.col("hour") >= since)), f"{out}/predictions")
+    ones, n = F.count(F.when(F.col("anomaly") == 1, 1)), F.count("*")
+    publish(pred.agg(n.alias("test_rows"), F.try_divide(F.count(F.when(F.col("prediction") == F.col("anomaly"), 1)), n).alias("accuracy"),
+                     F.try_divide(F.greatest(ones, n - ones), n).alias("majority_rate")), f"{out}/report")
+    return pred
+
+
+def burst_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each later hour was a burst of its level, and its probability judged
+    from earlier hours alone."""
+    out = job_dir(spark, "burst_forecast", tables_dir)
+    return run_burst_forecast(spark, inputs.log_lines(spark, tables_dir), inputs.log_files(spark, tables_dir), out)
