@@ -70,11 +70,12 @@ def series_positions(series: DataFrame, order: Sequence, by: Sequence[str] = (),
     Rows are numbered within coarse chunks and shifted by the sizes of all
     earlier chunks, which come from a one-row-per-chunk table. ``chunk``
     names a column that never decreases along ``order`` (by default the day
-    of the first order column). No step sorts a whole series in one task.
+    of the first order column). No step sorts a whole series in one task. The
+    series is written once, so what it was counted from is read only once.
     """
     by = list(by)
     chunk_expr = F.to_date(order[0]) if chunk is None else F.col(chunk)
-    df = series.withColumn("_chunk", chunk_expr)
+    df = cut_lineage(series.withColumn("_chunk", chunk_expr))
     in_chunk = Window.partitionBy(*by, "_chunk").orderBy(*order)
     whole_chunk = Window.partitionBy(*by, "_chunk")
     df = df.withColumn("_rn", F.row_number().over(in_chunk)).withColumn("_n", F.count(F.lit(1)).over(whole_chunk))

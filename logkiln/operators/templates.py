@@ -32,9 +32,10 @@ def rare_templates(records: DataFrame, below: int = 5) -> DataFrame:
 def message_signature(content: Column | str) -> Column:
     """A message with its variable parts masked: hex literals, numbers of any
     script (with separators and units glued to them), long hex or
-    alphanumeric ids, and quoted strings; blank runs collapse to one space."""
+    alphanumeric ids, and quoted strings; blank runs collapse to one space.
+    An apostrophe within a word opens no quotation."""
     c = F.col(content) if isinstance(content, str) else content
-    c = F.regexp_replace(c, r"'[^']*'|\"[^\"]*\"", "<str>")
+    c = F.regexp_replace(c, r"(?<![\p{L}\p{Nd}])'(?:[^']|(?<=\p{L})'(?=\p{L}))*'(?!\p{L})|\"[^\"]*\"", "<str>")
     c = F.regexp_replace(c, r"\b0[xX][0-9a-fA-F]+\b", "<hex>")
     c = F.regexp_replace(c, r"\b(?=[0-9a-fA-F]*[0-9])[0-9a-fA-F]{8,}\b", "<id>")
     c = F.regexp_replace(c, r"[+-]?\p{Nd}+(?:[.,_:]\p{Nd}+)*(?:[eE][+-]?\p{Nd}+)?", "<num>")

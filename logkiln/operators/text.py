@@ -89,9 +89,7 @@ def hashed_counts(df: DataFrame, tokens: str, num_features: int = 1000, out: str
 def sparse_entries(vector: str) -> Column:
     """``array<struct<bucket, count>>`` of a vector's non-zero entries.
 
-    The vector's JSON form carries its sparse indices and values, which
-    ``from_json`` reads back as arrays, all inside the JVM.
+    A sparse vector is stored as its indices and values; these are read as they are.
     """
-    schema = "type tinyint, size int, indices array<int>, values array<double>"
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), f"v struct<{schema}>")["v"]
+    parsed = F.unwrap_udt(vector)
     return F.arrays_zip(parsed["indices"].alias("bucket"), parsed["values"].alias("count"))

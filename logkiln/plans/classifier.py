@@ -256,8 +256,10 @@ def level_classifier_tuning(spark: SparkSession, tables_dir: str, grid=(0.01, 0.
     pipe = levels.level_pipeline(keys, labels, lr, other_keys=others)
     params = ParamGridBuilder().addGrid(lr.regParam, list(grid)).build()
     ev = MulticlassClassificationEvaluator(labelCol=levels.LABEL, predictionCol="prediction", metricName="accuracy")
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=params, evaluator=ev, numFolds=folds, seed=SPLIT_SEED)
-    cvm = cv.fit(levels.with_label(train, labels))
+    cv = CrossValidator(estimator=pipe, estimatorParamMaps=params, evaluator=ev, numFolds=folds, foldCol="fold")
+    # a line's fold follows from its key, so no other line can move it
+    fold = F.pmod(F.xxhash64(F.lit(SPLIT_SEED), *KEY), F.lit(folds)).cast("int")
+    cvm = cv.fit(levels.with_label(train, labels).withColumn("fold", fold))
     scores = [(float(p[lr.regParam]), float(a)) for p, a in zip(params, cvm.avgMetrics)]
     best = max(scores, key=lambda t: (t[1], t[0]))
     root = _root(spark, tables_dir)
@@ -274,9 +276,7 @@ def level_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     feature_model = PipelineModel(stages=model.stages[:-2])
     recs = parse.kept_lines(inputs.log_lines(spark, tables_dir), columns=["level", "component", "content"])
     vec = feature_model.transform(recs)
-    schema = "type tinyint, size int, indices array<int>, values array<double>"
-    sparse = F.from_json(F.to_json(F.struct(F.col("features").alias("v"))), f"v struct<{schema}>")["v"]
-    out = vec.select(*KEY, "level", sparse.alias("_s"))
+    out = vec.select(*KEY, "level", F.unwrap_udt("features").alias("_s"))
     out = out.withColumn("_n", F.coalesce(F.col("_s.size"), F.size("_s.values")))
     idx = F.when(F.col("_s.type") == 1, F.sequence(F.lit(0), F.col("_n") - 1)).otherwise(F.col("_s.indices"))
     return out.select(*KEY, "level", F.col("_n").alias("size"), idx.alias("indices"),

@@ -151,8 +151,8 @@ def forecast_rows(counts: DataFrame) -> DataFrame:
     stands for the hour after the last one.
     """
     counts = cut_lineage(counts)
-    following = counts.select("level").distinct().crossJoin(  # one row per level, and one hour
-        counts.agg(F.max("hour").alias("hour"))).where("hour IS NOT NULL")
+    following = counts.agg(F.max("hour").alias("hour"), F.collect_set("level").alias("levels"))  # a handful of levels
+    following = following.select("hour", F.explode("levels").alias("level"))
     ahead = following.select((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), "level", F.lit(None).cast("long").alias("count"))
     rows = series.rolling_features(counts.select("hour", "level", "count").unionByName(ahead), ("hour",), ("level",), lags=LAGS)
     lags = [F.col("prev_count" if n == 1 else f"prev_{n}_count") for n in LAGS]
