@@ -68,6 +68,7 @@ def assign_shards(df: DataFrame, order: list[str], shards: int = 16, seed: int =
     def place(n: pd.Series) -> pd.Series:
         return pd.Series(permuted(n.to_numpy(), total, seed))
 
-    placed = rows.withColumn("place", place("row_number"))
-    return placed.select(*rows.drop("row_number").columns, F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
-                         F.floor(F.col("place") / shards).alias("slot"))
+    at = "place" + "_" * max(map(len, df.columns))  # no column of the rows is as long
+    placed = rows.withColumn(at, place("row_number"))
+    return placed.select(*rows.drop("row_number").columns, F.pmod(at, F.lit(shards)).cast("int").alias("shard"),
+                         F.floor(F.col(at) / shards).alias("slot"))

@@ -267,3 +267,8 @@ def test_packed_ids_are_the_tokenizer_s():
     whole = WholeTexts(tokenizer)
     expected = Tokenizer.from_str(tokenizer).encode_batch(odd, add_special_tokens=False)
     assert [np.frombuffer(whole(t), np.uint32).tolist() for t in odd] == [e.ids for e in expected]
+
+
+def test_shards_keep_clashing_columns(spark):
+    rows = spark.createDataFrame([(i, "keep", f"p{i}") for i in range(9)], "doc_id long, place string, place_ string")
+    assert {(r.place, r.place_) for r in assign_shards(rows, ["doc_id"], 2).collect()} == {("keep", f"p{i}") for i in range(9)}
