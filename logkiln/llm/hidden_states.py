@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkiln.llm.blocks import byte_view, row_blocks, stored
@@ -33,7 +33,7 @@ STRETCH, PASSES = 128, 3
 LEAN = 5
 #: Starting values come from so many documents (their first tokens) in so many rounds.
 STARTERS, STARTER_TOKENS, STARTER_ROUNDS = 2000, 2000, 30
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 4 << 20
 #: Tokens whose state probabilities are held at a time.
 BATCH_TOKENS = 1 << 18
 #: The end of a text, as a word that no text has.
@@ -198,10 +198,13 @@ def language_scores(docs: DataFrame, learnt: str = "true", seed: int = 0, id_col
                         F.col(text_col).cast("binary").alias("text"))
     rows = stored(texts.mapInArrow(_read_words, "doc_id long, learnt boolean, block long, n_tokens long, symbols array<int>, "
                                                 "places array<int>, times array<long>, keys array<binary>, counts array<long>"), "words")
-    listed = listed_keys(rows)
-    counts = stored(listed.groupBy("key").agg(F.sum("count").alias("total")).where("total > 0"), "word-counts")
-    symbol = (F.crc32("key") % SYMBOLS).cast("int")
-    sizes = counts.groupBy(symbol.alias("symbol")).agg(F.sum("total").alias("total"), F.count("*").alias("words")).toPandas()  # one row per symbol
+    listed, word = listed_keys(rows), Window.partitionBy("key").orderBy("block")  # a word has one row per block
+    everywhere = word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    once = (F.row_number().over(word) == 1) & (F.col("total") > 0)
+    found = stored(listed.withColumn("total", F.sum("count").over(everywhere)).select(
+        "block", "place", "total", F.when(once, (F.crc32("key") % SYMBOLS).cast("int")).alias("symbol")), "word-counts")
+    sizes = (found.where("symbol IS NOT NULL").groupBy("symbol")
+             .agg(F.sum("total").alias("total"), F.count("*").alias("words")).toPandas())  # one row per symbol
     n, v = int(sizes["total"].sum()), int(sizes["words"].sum())
     whole = np.full(SYMBOLS, 0.5)  # what the shares of a symbol's words, and of one unknown word, are parts of
     whole[sizes["symbol"].to_numpy()] += sizes["total"].to_numpy() + 0.5 * sizes["words"].to_numpy()
@@ -220,12 +223,11 @@ def language_scores(docs: DataFrame, learnt: str = "true", seed: int = 0, id_col
 
     kept = rows.select("doc_id", "n_tokens", "block", "places", "times", "symbols")
     scored = kept.mapInArrow(forward, "doc_id long, n_tokens long, block long, places array<int>, times array<long>, states_score double")
-    found = listed.join(counts, "key", "left").select("block", "place", F.coalesce("total", F.lit(0)).alias("total"))
 
     def log_count(known: pd.DataFrame) -> pd.Series:
         return np.log10(known["total"] + 0.5)
 
-    sums = totals_per_row(scored, found, {"n_known": ("long", lambda known: (known["total"] > 0).astype("int64")), "logs": ("double", log_count)})
+    sums = totals_per_row(scored, found.select("block", "place", "total"), {"n_known": ("long", lambda known: (known["total"] > 0).astype("int64")), "logs": ("double", log_count)})
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
                        (F.col("logs") - F.col("n_tokens") * float(np.log10(n + 0.5 * (v + 1)))).alias("base_score"),
                        (F.col("states_score") + F.col("logs")).alias("score"))
