@@ -82,18 +82,19 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licence notices in ``documents``: the three base phrases by place, and all labels."""
+    """Licence notices in ``documents``: the three base phrases by place, and the labels
+    of all phrases and whole notices."""
     base = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
     found = license_notices(_table(spark, tables_dir, "documents"))
     places = F.filter("notices", lambda x: x["phrase"].isin(*base))
 
-    def labels(notices: Column) -> Column:
-        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda x: x["label"]))), ",")
+    def labels(*found: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*(F.col(f"{x}.label") for x in found)))), ",")
 
     return found.withColumn("base", places).select(
         "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.get("base.start", F.lit(0)).cast("long").alias("first_word"),
-        F.get("base.start", F.size("base") - 1).cast("long").alias("last_word"), labels(F.col("base")).alias("base_labels"),
-        labels(F.col("notices")).alias("labels"), "score")
+        F.get("base.start", F.size("base") - 1).cast("long").alias("last_word"), labels("base").alias("base_labels"),
+        labels("notices", "templates").alias("labels"), "score")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from logkiln.llm.components import components
 from logkiln.llm.contamination import contamination
 from logkiln.llm.embeddings import similar_vectors
 from logkiln.llm.language import fit_languages, identify_languages
-from logkiln.llm.licenses import license_notices
+from logkiln.llm.licenses import TEMPLATES, license_notices
 from logkiln.llm.near_duplicates import near_duplicates
 from logkiln.llm.packing import WholeTexts, pack_documents, plan_sequences
 from logkiln.llm.repeated_text import without_repeats
@@ -176,6 +176,24 @@ def test_license_notices(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_whole_license_notices(spark):
+    """Notices with changed names, line breaks and inserted words are found at their
+    places; the same words scattered or without the key phrase are not."""
+    rng = random.Random(8)
+    isc = next(t.text for t in TEMPLATES if t.label == "isc")
+    changed = isc.replace("this software", "the Fooble\n * program").replace("copyright", "(c) 2020 A. Person")
+    scattered = isc.split()
+    rng.shuffle(scattered)
+    spread = " ".join(f"{w} {prose(rng, 9)}" for w in isc.split())
+    given = [isc, f"{prose(rng, 300)} {changed} {prose(rng, 100)} {isc}", " ".join(scattered), spread, isc.replace("without fee", "without cost"),
+             *(t.text for t in TEMPLATES), None, "", "the of and " * 5000]
+    rows = license_notices(frame(spark, given)).orderBy("doc_id").collect()
+    found = [[x.label for x in r.templates] for r in rows]
+    assert found == [["isc"], ["isc", "isc"], [], [], [], *([t.label] for t in TEMPLATES), [], [], []]
+    assert abs(rows[1].templates[0].start - 300) <= 12 and rows[0].templates[0].start == 0
+    assert rows[0].score == 1 and all(0 <= r.score <= 1 for r in rows)
+
+
 def test_packing_is_gapless_and_gives_the_ids_back(spark, texts):
     from tokenizers import Tokenizer
 
