@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from logkiln.ml import bursts as forest
-from logkiln.operators import evaluate, parse, series
+from logkiln.operators import evaluate, parse, repair, series
 from logkiln.plans import inputs
 from logkiln.sources import save_model
-from logkiln.storage import cut_lineage, job_dir, latest_path, publish, record_run
+from logkiln.storage import cut_lineage, job_dir, latest_path, publish, read_latest, record_run
 
 KEY = ["file_id", "line_no"]
 TYPED_COLUMNS = ["file_id", "line_no", "device_id", "date", "time", "pid", "tid", "level", "component",
@@ -59,6 +59,27 @@ def log_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_log_ingest(inputs.log_lines(spark, tables_dir), inputs.log_files(spark, tables_dir), out)
 
 
+def run_log_repair(lines: DataFrame, files: DataFrame, out: str) -> DataFrame:
+    """Restore lost device ids and capture years of files, and bring them into the
+    typed table at ``out/table``, which is ingested first if there is none. Returns the
+    report by file. Without anything to restore, the table is not written again."""
+    spark = files.sparkSession
+    restored = cut_lineage(repair.restored_files(files))
+    if latest_path(spark, f"{out}/table") is None:
+        run_log_ingest(lines, files, out)
+    lost = files.select("file_id", "device_id", "capture_year").exceptAll(restored.select("file_id", "device_id", "capture_year"))
+    if not lost.isEmpty():
+        publish(repair.repaired_lines(read_latest(spark, f"{out}/table"), restored), f"{out}/table")
+    return repair.repair_report(parse.kept_lines(lines, None, ["date", "time"]), files, restored)
+
+
+def log_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file its restored device and year, its lines, and how many of them
+    got a time by it; the typed log table gets the same values."""
+    out = job_dir(spark, "log_ingest", tables_dir)
+    return run_log_repair(inputs.log_lines(spark, tables_dir), inputs.log_files(spark, tables_dir), out)
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
