@@ -92,7 +92,8 @@ SHARE, RAREST, AGREEING, SLACK = 0.6, 8, 6, 12
 
 def _template_places(w: Column, templates: Sequence[Template], common: Mapping[str, int]) -> Column:
     """``start, label, share`` of each notice in the words ``w``, by template and start.
-    ``common`` holds the number of texts with each word. Linear in the words."""
+    ``common`` holds the number of texts with each word of the templates that any text
+    has. Linear in the words."""
     index = []
     for t in templates:
         found = re.findall("[a-z0-9]+", t.text.lower())
@@ -103,8 +104,8 @@ def _template_places(w: Column, templates: Sequence[Template], common: Mapping[s
                               F.array(*map(F.lit, rarest)).alias("words"),
                               F.create_map(*(F.lit(y) for x in rarest for y in (x, at[x]))).alias("at")))
 
-    def places(t: Column) -> Column:
-        own = F.array_intersect(t["words"], w)  # in the template's order: rarest first
+    def places(t: Column, known: Column) -> Column:
+        own = F.array_intersect(t["words"], known)  # in the template's order: rarest first
         looked_up = F.slice(own, 1, RAREST)
         marks = F.transform(w, lambda x, i: F.when(F.array_contains(looked_up, x), F.struct(
             (i - F.element_at(t["at"], x)).alias("start"), x.alias("word"))))
@@ -120,7 +121,9 @@ def _template_places(w: Column, templates: Sequence[Template], common: Mapping[s
         return F.when(share >= SHARE, F.transform(first, lambda s: F.struct(
             F.greatest(s, F.lit(0)).alias("start"), t["label"].alias("label"), share.alias("share"))))
 
-    return F.flatten(F.filter(F.transform(F.array(*index), places), lambda p: p.isNotNull()))
+    known = F.array_intersect(F.array(*map(F.lit, sorted(common))), w)
+    return F.flatten(F.filter(F.flatten(F.transform(F.array(known), lambda k: F.transform(F.array(*index), lambda t: places(t, k)))),
+                              lambda p: p.isNotNull()))
 
 
 def license_notices(docs: DataFrame, licenses: Mapping[str, Sequence[str]] = LICENSES, id_col: str = "doc_id",
@@ -151,7 +154,7 @@ def license_notices(docs: DataFrame, licenses: Mapping[str, Sequence[str]] = LIC
         for at, label, phrase, ws in found)))))
 
     places = F.filter(F.transform("w", lambda w, i: F.when(w.isin(*index), i)), lambda i: i.isNotNull())
-    whole = _template_places(F.col("w"), templates, common) if templates else F.expr("CAST(array() AS ARRAY<STRUCT<start: INT, label: STRING, share: DOUBLE>>)")
+    whole = _template_places(F.col("w"), templates, common) if templates and common else F.expr("CAST(array() AS ARRAY<STRUCT<start: INT, label: STRING, share: DOUBLE>>)")
     looked_up = stored(texts.select("doc_id", F.size("w").cast("long").alias("n_words"), whole.alias("templates"), F.transform(places, lambda i: F.struct(
         i.alias("pos"), F.get("w", i).alias("word"), F.least(i, F.lit(longest)).alias("before"),
         F.slice("w", F.greatest(i - longest, F.lit(0)) + 1, F.lit(2 * longest)).alias("near"))).alias("marks")), "licence-words")
