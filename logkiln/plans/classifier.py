@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.functions import patterns as P
-from logkiln.ml import levels
+from logkiln.ml import levels, reasons
 from logkiln.operators import evaluate, pairs, parse, profile
 from logkiln.plans import inputs
 from logkiln.sources import load_model, save_model
-from logkiln.storage import job_dir, latest_path, publish, record_run
+from logkiln.storage import cut_lineage, job_dir, latest_path, publish, record_run
 
 KEY = ["file_id", "line_no"]
 TEST_FRACTION = 0.2
@@ -186,6 +186,16 @@ def level_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(labeled, f"{job_dir(spark, 'level_scoring', tables_dir)}/labeled")
 
 
+def label_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each exported entry the word or component that speaks most for its label,
+    by the model in service."""
+    entries = inputs.scoring_input(spark, tables_dir).select(
+        "entry_id", F.col("tag").alias("component"), F.col("message").alias("content")).distinct()
+    found = cut_lineage(reasons.label_reasons(model_in_service(spark, tables_dir), entries)).alias("found")
+    same = F.col("entries.component").eqNullSafe(F.col("found.component")) & F.col("entries.content").eqNullSafe(F.col("found.content"))
+    return entries.alias("entries").join(found, same).select("entry_id", "predicted_level", "probability", "kind", "reason", "drop")
+
+
 def label_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every parsed line, any level, labeled by the saved model."""
     model = latest_model(spark, tables_dir)
