@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import cut_repeated_passages
+from logkiln.llm import embeddings
 from logkiln.llm.components import components
 from logkiln.llm.contamination import contamination
 from logkiln.llm.embeddings import similar_vectors
@@ -253,6 +254,24 @@ def test_similar_vectors_equal_brute_force(spark):
     assert [(r.n_links, r.component_id) for r in found] == expected
 
 
+def test_vectors_travel_with_their_run_to_few_tiles(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    unit = np.concatenate([c + rng.normal(size=(60, 8)) * 0.2 for c in rng.normal(size=(5, 8))])
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.9
+    np.fill_diagonal(linked, False)
+    expected = [*zip(linked.sum(1).tolist(), roots(300, lambda i, j: linked[i, j]))]
+    written, kept = {}, embeddings.stored
+    monkeypatch.setattr(embeddings, "stored", lambda df, name: written.setdefault(name, kept(df, name)))
+    monkeypatch.setattr(embeddings, "RUN", 10)
+    for runs, most in ((30, 10), (1, 30)):
+        written.clear()
+        monkeypatch.setattr(embeddings, "TILE_BYTES", runs * 10 * 8 * 8)
+        found = similar_vectors(frame(spark, unit.tolist(), "vec_id long, embedding array<double>")).orderBy("vec_id").collect()
+        assert [(r.n_links, r.component_id) for r in found] == expected
+        assert written["tile-runs"].groupBy("run").count().agg({"count": "max"}).first()[0] <= most
+
+
 def test_languages_on_held_out_texts(spark):
     rng, parts = random.Random(5), {"xx": ["lo", "mi", "ra", "to"], "yy": ["sch", "tz", "ung", "ke"]}
     rows = [(i, " ".join("".join(rng.choices(parts[x], k=3)) for _ in range(30)), x) for i, x in enumerate(["xx", "yy"] * 100)]
