@@ -69,3 +69,13 @@ def test_extra_stop_words_leave_the_tokens(spark):
     docs = spark.createDataFrame([("Net", "socket Socket closed x=1")], "component string, content string")
     stage = levels.feature_stages([], extra_stop_words=["socket"])[0]
     assert Pipeline(stages=[stage]).fit(docs).transform(docs).first()._tokens == ["Socket", "closed"]
+
+
+def test_trees_take_any_number_of_components(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    rows = spark.createDataFrame([(f"Tag{i}", "socket closed x=1", float(i < 20)) for i in range(40)], f"component string, content string, {levels.LABEL} double")
+    tree = DecisionTreeClassifier(featuresCol="features", labelCol=levels.LABEL)
+    found = Pipeline(stages=[*levels.feature_stages(["x"]), tree]).fit(rows).transform(rows)
+    assert found.where("prediction IN (0, 1)").count() == 40
