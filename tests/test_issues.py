@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+from logkiln.operators import issues
 from logkiln.operators.issues import known_issues
 from logkiln.plans import incidents
 
@@ -46,6 +47,15 @@ def test_most_similar_messages_equal_all_pairs(spark):
     assert {(r.rank, r.known_message, r.similarity) for r in none.collect()} == {(1, None, 0.0)}
 
 
+def test_tasks_return_only_the_best_matches(spark):
+    new = spark.createDataFrame([(i, 0, 1.0) for i in range(5)], "id long, word_id long, weight double")
+    known = spark.createDataFrame([(i, 0, 0.001 * (i + 1)) for i in range(300)], "id long, word_id long, weight double")
+    rows = issues.most_alike(new, known, 3, new_blocks=2, known_blocks=4).collect()
+    assert len(rows) == 5 * 3 * 4
+    for message in range(5):
+        assert sorted((r.known_id for r in rows if r.new_id == message), reverse=True)[:3] == [299, 298, 297]
+
+
 def test_lookup_over_tables(spark, small_dir):
     rows = incidents.known_issue_lookup(spark, small_dir).collect()
     assert rows and len({(r.message, r.rank) for r in rows}) == len(rows)
