@@ -44,7 +44,7 @@ def _arrivals(spark, pieces):
     for group in (pieces[:2], pieces[2:]):
         for piece in group:
             shutil.copy(piece, landing)
-        yield S.read_line_stream(spark, landing)
+        yield S.read_line_stream(spark, landing, files_per_trigger=1)
 
 
 def test_ingest_survives_restarts(spark, small_dir, pieces):
@@ -57,6 +57,16 @@ def test_ingest_survives_restarts(spark, small_dir, pieces):
     assert sorted(map(repr, table.select(*batch.columns).collect())) == sorted(map(repr, batch.collect()))
 
 
+def test_a_backlog_of_small_files_is_one_batch_with_a_file_per_bucket(spark, small_dir, pieces):
+    landing, root = tempfile.mkdtemp(prefix="run-landing-"), tempfile.mkdtemp(prefix="run-backlog-")
+    for piece in pieces:
+        shutil.copy(piece, landing)
+    S.ingest_stream(S.read_line_stream(spark, landing), inputs.log_files(spark, small_dir), root, buckets=4)
+    (batch, path), = committed_batches(spark, os.path.join(root, "table"))
+    folders = [*Path(path).glob("file_bucket=*")]
+    assert batch == 0 and folders and all(len([*f.glob("*.parquet")]) == 1 for f in folders)
+
+
 def test_hourly_counts_and_alerts_lose_no_late_line(spark, small_dir, pieces):
     files, root = inputs.log_files(spark, small_dir), tempfile.mkdtemp(prefix="run-counts-")
     for stream in _arrivals(spark, pieces):
