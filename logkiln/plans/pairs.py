@@ -53,7 +53,7 @@ def key_value_columns(spark: SparkSession, tables_dir: str, limit: int = 100) ->
     """
     keys = [r.key for r in numeric_keys(spark, tables_dir, limit).orderBy("rank").collect()]
     kept = parse.kept_lines(inputs.log_lines(spark, tables_dir), columns=["level", "component", "content"])
-    wide = kept.withColumn("numbers", C.numeric_pairs_map("content"))
+    wide = kv.with_pairs(kept).withColumn("numbers", C.numeric_map("pairs")).drop("pairs")
     return kv.widen_numeric(wide, keys).drop("numbers")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logkiln.functions import columns as C
+from logkiln.functions import patterns as P
 from logkiln.operators import evaluate, pairs, parse, series, text
 
 
@@ -571,3 +572,13 @@ def test_line_ref_round_trip_and_order(spark):
     back = df.select("file_id", "line_no", f.alias("f"), n.alias("n"), "ref").collect()
     assert all((r.file_id, r.line_no) == (r.f, r.n) for r in back)
     assert [(r.file_id, r.line_no) for r in sorted(back, key=lambda r: r.ref)] == sorted(pairs_in)
+
+
+def test_blank_and_other_characters_are_complements(spark):
+    points = spark.range(1, 0x110000).where("id NOT BETWEEN 55296 AND 57343")
+    char = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex("id"), 8, "0"))), "UTF-32")  # after a byte order mark
+    chars = points.select(char.alias("c"), F.concat(F.lit("a="), char).alias("pair"))
+    blank = F.col("c").rlike(P.WHITESPACE_CLASS)
+    word = F.size(C.alpha_tokens(F.concat(F.lit("a"), "c"))) == 1
+    wrong = (blank | (F.col("c") == ",")) == F.col("pair").rlike(P.PAIR_PATTERN)
+    assert chars.where(wrong | (word != (blank | F.col("c").rlike(r"^\p{L}$")))).count() == 0

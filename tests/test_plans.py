@@ -47,3 +47,8 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
 def test_top_k_limits_before_the_shuffle(spark, small_dir):
     plan = _plan(timelines.latest_lines_per_device(spark, small_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_messages_are_searched_for_pairs_once(spark, small_dir):
+    plan = pairs.key_value_columns(spark, small_dir, limit=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 2, plan  # keys and values
