@@ -111,3 +111,17 @@ def test_one_hot_components(spark, small_dir, metrics):
     pred = model.transform(test)
     acc = pred.where(F.col("level") == F.col("predicted_level")).count() / pred.count()
     assert acc > metrics[0].majority_rate
+
+
+def test_classifier_reads_only_its_own_columns(spark):
+    from pyspark.ml.classification import LogisticRegression
+
+    class Watched(LogisticRegression):
+        def _fit(self, dataset):
+            seen.append(sorted(dataset.columns))
+            return super()._fit(dataset)
+
+    seen = []
+    lines = spark.createDataFrame([("I", "Net", "link up n=1"), ("E", "Net", "link lost n=2")] * 5, "level string, component string, content string")
+    classifier.fit_level_model(lines, Watched(featuresCol="features", labelCol=levels.LABEL, maxIter=2))
+    assert seen == [sorted(["features", levels.LABEL])]
