@@ -76,6 +76,15 @@ def test_hourly_counts_and_alerts_lose_no_late_line(spark, small_dir, pieces):
     assert _rows(S.current_alerts(spark, root).select("hour", "level", "count")) == _rows(want)
 
 
+def test_a_batch_is_shuffled_once_to_remove_copies(spark, small_dir, monkeypatch):
+    plans, cut = [], S.cut_lineage
+    monkeypatch.setattr(S, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    lines, files = inputs.log_lines(spark, small_dir), inputs.log_files(spark, small_dir)
+    fresh = S._new_timed_lines(lines.union(lines), files, 0, tempfile.mkdtemp(prefix="run-once-"), ["E", "I"])
+    assert plans[0].count("Exchange hashpartitioning") == 1
+    assert fresh.count() == parse.timed_lines(lines, files, ["E", "I"]).count() > 0
+
+
 def test_error_spikes_lose_no_late_line(spark, small_dir, pieces):
     files, root = inputs.log_files(spark, small_dir), tempfile.mkdtemp(prefix="run-spikes-")
     for stream in _arrivals(spark, pieces):
