@@ -39,11 +39,10 @@ def typed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def write_ingest(typed: DataFrame, out: str) -> DataFrame:
     """Publish parsed rows as ``out/table`` and the rest as ``out/quarantine``
-    (new runs of each; readers see the latest). The typed rows are staged
-    once so the two outputs do not parse twice. Returns the table."""
-    st = publish(typed, f"{out}/staged")
-    table = publish(st.where(F.col("_parsed")).select(*TYPED_COLUMNS), f"{out}/table")
-    publish(st.where(~F.col("_parsed")).select(*KEY, "value"), f"{out}/quarantine")
+    (new runs of each; readers see the latest). Lines are split into the two before
+    their copies are removed, so each is shuffled and written once. Returns the table."""
+    table = publish(typed.where(F.col("_parsed")).select(*TYPED_COLUMNS), f"{out}/table")
+    publish(typed.where(~F.col("_parsed")).select(*KEY, "value"), f"{out}/quarantine")
     return table
 
 
@@ -61,14 +60,15 @@ def log_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_log_repair(lines: DataFrame, files: DataFrame, out: str) -> DataFrame:
     """Restore lost device ids and capture years of files, and bring them into the
-    typed table at ``out/table``, which is ingested first if there is none. Returns the
-    report by file. Without anything to restore, the table is not written again."""
+    typed table at ``out/table``. If there is none, the lines are ingested with the
+    restored values at once. Returns the report by file. Without anything to restore,
+    the table is not written again."""
     spark = files.sparkSession
     restored = cut_lineage(repair.restored_files(files))
-    if latest_path(spark, f"{out}/table") is None:
-        run_log_ingest(lines, files, out)
     lost = files.select("file_id", "device_id", "capture_year").exceptAll(restored.select("file_id", "device_id", "capture_year"))
-    if not lost.isEmpty():
+    if latest_path(spark, f"{out}/table") is None:
+        write_ingest(repair.repaired_lines(typed_lines(lines, files), restored), out)
+    elif not lost.isEmpty():
         publish(repair.repaired_lines(read_latest(spark, f"{out}/table"), restored), f"{out}/table")
     return repair.repair_report(parse.kept_lines(lines, None, ["date", "time"]), files, restored)
 

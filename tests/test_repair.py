@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from logkiln.operators import repair
@@ -34,3 +35,17 @@ def test_lost_values_return_to_files_and_lines(spark):
     assert before.keys() == after.keys() and all(before[k] == after[k] for k in before if k[0] != 2)
     assert {k: (r.device_id, str(r.line_time)) for k, r in after.items() if k[0] == 2} == {
         (2, 1): (7, "2024-02-29 10:00:00"), (2, 2): (7, "None")}
+
+
+def test_first_repair_writes_the_table_once(spark):
+    files = spark.createDataFrame([(*f, None, None, None) for f in FILES],
+                                  "file_id long, device_id long, file_name string, capture_year int, uploaded_at timestamp, device_model string, os_build string")
+    lines = spark.createDataFrame([(2, 1, LINE.format("02-29")), (2, 1, LINE.format("02-29")), (2, 2, None), (3, 1, LINE.format("01-02")), (3, 2, "cut off"), (3, 2, "cut off")],
+                                  "file_id long, line_no int, value string")
+    out = tempfile.mkdtemp(prefix="run-repair-")
+    jobs.run_log_repair(lines, files, out)
+    table = {(r.file_id, r.line_no, r.device_id, str(r.line_time)) for r in read_latest(spark, f"{out}/table").collect()}
+    assert table == {(2, 1, 7, "2024-02-29 10:00:00"), (3, 1, 8, "2024-01-02 10:00:00")}
+    assert sorted((r.file_id, r.line_no, r.value) for r in read_latest(spark, f"{out}/quarantine").collect()) == [(2, 2, None), (3, 2, "cut off")]
+    assert sorted(os.listdir(out)) == ["quarantine", "table"]
+    assert len([run for run in os.listdir(f"{out}/table") if run.startswith("run=")]) == 1
